@@ -6,11 +6,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import label_jobs
+from cadence.plans import history_jobs, label_jobs, lookup_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "artist_genre": lookup_jobs.artist_genre,
+    "attach_genre": lookup_jobs.attach_genre,
+    "current_audio_features": lookup_jobs.current_audio_features,
+    "analysis_means": lookup_jobs.analysis_means,
+    "attach_audio": lookup_jobs.attach_audio,
+    "missing_audio": lookup_jobs.missing_audio,
+    "pending_lookups": lookup_jobs.pending_lookups,
+    "build_training_table": lookup_jobs.build_training_table,
+    "training_table_round_trip": lookup_jobs.training_table_round_trip,
+    "enrich_plays": lookup_jobs.enrich_plays,
+    "ingest_history": history_jobs.ingest_history,
+    "ingest_history_by_year": history_jobs.ingest_history_by_year,
+    "export_history_csv": history_jobs.export_history_csv,
+    "validate_history": history_jobs.validate_history,
+    "plays_per_year": history_jobs.plays_per_year,
     "play_counts": label_jobs.play_counts,
     "listen_count_per_play": label_jobs.listen_count_per_play,
     "first_play_per_track": label_jobs.first_play_per_track,
