@@ -6,11 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import history_jobs, label_jobs, lookup_jobs
+from cadence.plans import chart_jobs, history_jobs, label_jobs, lookup_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "track_chart": chart_jobs.track_chart,
+    "title_bars": chart_jobs.title_bars,
+    "artist_chart": chart_jobs.artist_chart,
+    "genre_chart": chart_jobs.genre_chart,
+    "minmax_normalize": chart_jobs.minmax_normalize,
+    "feature_profile": chart_jobs.feature_profile,
+    "feature_profile_by_popularity": chart_jobs.feature_profile_by_popularity,
+    "track_chart_by_year": chart_jobs.track_chart_by_year,
+    "top_artists_by_year": chart_jobs.top_artists_by_year,
     "artist_genre": lookup_jobs.artist_genre,
     "attach_genre": lookup_jobs.attach_genre,
     "current_audio_features": lookup_jobs.current_audio_features,
