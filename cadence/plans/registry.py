@@ -6,11 +6,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import chart_jobs, history_jobs, label_jobs, lookup_jobs
+from cadence.plans import chart_jobs, history_jobs, label_jobs, listener_jobs, lookup_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "genre_mix_by_listener": listener_jobs.genre_mix_by_listener,
+    "listener_audio_profile": listener_jobs.listener_audio_profile,
+    "yearly_feature_trend": listener_jobs.yearly_feature_trend,
+    "artist_listener_reach": listener_jobs.artist_listener_reach,
+    "listener_year_summary": listener_jobs.listener_year_summary,
+    "top_tracks_per_listener": listener_jobs.top_tracks_per_listener,
+    "top_artists_per_listener_year": listener_jobs.top_artists_per_listener_year,
+    "rerelease_groups": listener_jobs.rerelease_groups,
+    "key_collisions": listener_jobs.key_collisions,
+    "new_tracks_by_listener_year": listener_jobs.new_tracks_by_listener_year,
+    "track_play_span": listener_jobs.track_play_span,
+    "genre_plays_by_year": listener_jobs.genre_plays_by_year,
+    "late_play_report": listener_jobs.late_play_report,
+    "approx_distinct_listeners_per_artist": listener_jobs.approx_distinct_listeners_per_artist,
+    "approx_feature_quantiles": listener_jobs.approx_feature_quantiles,
+    "heavy_hitter_tracks": listener_jobs.heavy_hitter_tracks,
     "track_chart": chart_jobs.track_chart,
     "title_bars": chart_jobs.title_bars,
     "artist_chart": chart_jobs.artist_chart,
