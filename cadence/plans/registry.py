@@ -6,11 +6,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import chart_jobs, history_jobs, label_jobs, listener_jobs, lookup_jobs
+from cadence.plans import catalog_jobs, chart_jobs, history_jobs, label_jobs, listener_jobs, lookup_jobs, model_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "split_train_test": model_jobs.split_train_test,
+    "standardize_features": model_jobs.standardize_features,
+    "train_forest": model_jobs.train_forest,
+    "train_network": model_jobs.train_network,
+    "train_ensemble": model_jobs.train_ensemble,
+    "evaluate_ensemble": model_jobs.evaluate_ensemble,
+    "model_round_trip": model_jobs.model_round_trip,
+    "soft_vote": model_jobs.soft_vote,
+    "holdout_accuracy": model_jobs.holdout_accuracy,
+    "classification_report": model_jobs.classification_report,
+    "confusion_matrix": model_jobs.confusion_matrix,
+    "score_catalog": model_jobs.score_catalog,
+    "build_playlist": model_jobs.build_playlist,
+    "filter_catalog": catalog_jobs.filter_catalog,
+    "match_wildcards": catalog_jobs.match_wildcards,
+    "pick_at_offset": catalog_jobs.pick_at_offset,
+    "sample_catalog": catalog_jobs.sample_catalog,
+    "candidate_features": catalog_jobs.candidate_features,
+    "rule_playlist": catalog_jobs.rule_playlist,
     "genre_mix_by_listener": listener_jobs.genre_mix_by_listener,
     "listener_audio_profile": listener_jobs.listener_audio_profile,
     "yearly_feature_trend": listener_jobs.yearly_feature_trend,
