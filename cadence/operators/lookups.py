@@ -22,6 +22,9 @@ from cadence.schemas import ANALYSIS_MEANS, AUDIO_FEATURE_FIELDS, TRAINING_COLUM
 
 ARTIST = "master_metadata_album_artist_name"
 
+# Audio fields carried onto every enriched play.
+PLAY_AUDIO_FIELDS = ["danceability", "energy", "valence", "acousticness", "tempo"]
+
 
 def only_keys(lookup: DataFrame, lookup_key: str, keys: DataFrame, key: str,
               bounded: bool = False) -> DataFrame:
@@ -141,3 +144,14 @@ def training_table(labelled: DataFrame, artist_hits: DataFrame, track_features:
     means = analysis_means(only_keys(track_analysis, "track_id", ids, "track_id", bounded))
     enriched = attach_audio(attach_genre(labelled, artist_genre(hits)), feats, means)
     return complete_rows(enriched).select(*TRAINING_COLUMNS)
+
+
+def enrich_plays(plays: DataFrame, genres: DataFrame, feats: DataFrame) -> DataFrame:
+    """Join genre and current audio fields onto plays (row count unchanged)."""
+    audio = feats.select("track_id", *[F.when(F.col("has_features"), F.col(f)).alias(f)
+                                       for f in PLAY_AUDIO_FIELDS])
+    keyed = plays.withColumn("track_id", track_id("track_uri"))
+    return (keyed.join(genres.select(F.col("query").alias(ARTIST), "genre"), ARTIST, "left")
+            .join(audio, "track_id", "left")
+            .select("ts", "listener_id", "master_metadata_track_name", ARTIST, "track_id", "genre",
+                    *PLAY_AUDIO_FIELDS))

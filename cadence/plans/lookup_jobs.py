@@ -15,9 +15,6 @@ from cadence.sources import read_csv_table, write_csv_table, write_parquet_table
 
 ARTIST = "master_metadata_album_artist_name"
 
-# Audio fields carried onto every enriched play.
-PLAY_AUDIO_FIELDS = ["danceability", "energy", "valence", "acousticness", "tempo"]
-
 
 def artist_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One genre per searched artist name."""
@@ -130,17 +127,6 @@ def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     plays = drop_unnamed_plays(tables.plays(spark, tables_dir))
     genres = lookups.artist_genre(tables.artist_hits(spark, tables_dir))
     feats = lookups.current_audio_features(tables.track_features(spark, tables_dir))
-    enriched = enrich(plays, genres, feats)
+    enriched = lookups.enrich_plays(plays, genres, feats)
     path = write_parquet_table(enriched, run_dir(spark, "enriched_plays"))
     return spark.read.schema(enriched.schema).parquet(path)
-
-
-def enrich(plays: DataFrame, genres: DataFrame, feats: DataFrame) -> DataFrame:
-    """Join genre and current audio fields onto plays (row count unchanged)."""
-    audio = feats.select("track_id", *[F.when(F.col("has_features"), F.col(f)).alias(f)
-                                       for f in PLAY_AUDIO_FIELDS])
-    keyed = plays.withColumn("track_id", track_id("track_uri"))
-    return (keyed.join(genres.select(F.col("query").alias(ARTIST), "genre"), ARTIST, "left")
-            .join(audio, "track_id", "left")
-            .select("ts", "listener_id", "master_metadata_track_name", ARTIST, "track_id", "genre",
-                    *PLAY_AUDIO_FIELDS))

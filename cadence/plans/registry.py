@@ -6,11 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import catalog_jobs, chart_jobs, history_jobs, label_jobs, listener_jobs, lookup_jobs, model_jobs
+from cadence.plans import catalog_jobs, chart_jobs, history_jobs, label_jobs, listener_jobs, lookup_jobs, model_jobs, stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "stream_ingest_history": stream_jobs.stream_ingest_history,
+    "stream_enrich_plays": stream_jobs.stream_enrich_plays,
+    "stream_play_counts": stream_jobs.stream_play_counts,
+    "stream_dedupe_plays": stream_jobs.stream_dedupe_plays,
+    "stream_daily_plays": stream_jobs.stream_daily_plays,
+    "stream_top_tracks_per_listener": stream_jobs.stream_top_tracks_per_listener,
     "split_train_test": model_jobs.split_train_test,
     "standardize_features": model_jobs.standardize_features,
     "train_forest": model_jobs.train_forest,

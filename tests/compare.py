@@ -11,7 +11,7 @@ import duckdb
 INPUT_TABLES = ["plays", "artist_hits", "track_features", "track_analysis", "catalog_items"]
 
 
-def _norm(value):
+def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -21,7 +21,7 @@ def _norm(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+        return tuple(normalize(v) for v in value)
     return value
 
 
@@ -43,8 +43,8 @@ def assert_same_rows(df, tables_dir: str, sql: str):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    s_bag = Counter(tuple(_norm(v) for v in r) for r in s_rows)
-    d_bag = Counter(tuple(_norm(v) for v in r) for r in d_rows)
+    s_bag = Counter(tuple(normalize(v) for v in r) for r in s_rows)
+    d_bag = Counter(tuple(normalize(v) for v in r) for r in d_rows)
     if s_bag != d_bag:
         only_s = list((s_bag - d_bag).elements())[:5]
         only_d = list((d_bag - s_bag).elements())[:5]
