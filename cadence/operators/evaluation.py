@@ -1,15 +1,16 @@
 """Soft voting and classification metrics as DataFrame aggregates.
 
-Metrics are computed from the confusion matrix, which has one row per
-(actual, predicted) pair: a single aggregation over the scored rows, then
-arithmetic on a handful of rows.
+Metrics are computed from the confusion counts: a single distributed
+aggregation over the scored rows yields one count per (actual, predicted)
+pair, at most the number of classes squared, and the metrics are arithmetic on
+those few numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,33 +34,68 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
             .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows"))))
 
 
-def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Rows per (actual, predicted) over every class seen on either side, zeros included.
+def confusion_counts(df: DataFrame, label: str = "label",
+                     prediction: str = "prediction") -> dict[tuple[int, int], int]:
+    """Rows per (actual, predicted) pair, from one distributed aggregation.
 
-    The class list is tiny (one entry per label value), so it is brought to the
-    driver and the full grid is built from it; the counts themselves are one
-    distributed aggregation.
+    The result has at most (number of classes) squared entries, so it is
+    brought to the driver; every metric below is arithmetic on it.
     """
     counts = (df.groupBy(F.col(label).cast("int").alias("actual"),
                          F.col(prediction).cast("int").alias("predicted"))
-              .agg(F.count(F.lit(1)).alias("count")))
-    spark = df.sparkSession
-    seen = (counts.select(F.col("actual").alias("c"))
-            .union(counts.select(F.col("predicted").alias("c"))).distinct().collect())
-    classes = sorted(r.c for r in seen if r.c is not None)
-    grid = _grid(spark, classes)
-    return (grid.join(counts, ["actual", "predicted"], "left")
-            .select("actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
+              .agg(F.count(F.lit(1)).alias("count")).collect())
+    return {(r.actual, r.predicted): r["count"] for r in counts}
+
 
+def _classes(counts: dict[tuple[int, int], int]) -> list[int]:
+    return sorted({c for pair in counts for c in pair if c is not None})
 
-def _grid(spark: SparkSession, classes: list[int]) -> DataFrame:
-    schema = T.StructType([T.StructField("actual", T.IntegerType()),
-                           T.StructField("predicted", T.IntegerType())])
-    return spark.createDataFrame([(a, p) for a in classes for p in classes], schema)
 
+MATRIX_SCHEMA = T.StructType([T.StructField("actual", T.IntegerType()),
+                              T.StructField("predicted", T.IntegerType()),
+                              T.StructField("count", T.LongType())])
 
-def _ratio(num, den):
-    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
+REPORT_SCHEMA = T.StructType([T.StructField("label", T.StringType()),
+                              T.StructField("precision", T.DoubleType()),
+                              T.StructField("recall", T.DoubleType()),
+                              T.StructField("f1", T.DoubleType()),
+                              T.StructField("support", T.LongType())])
+
+
+def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Rows per (actual, predicted) over every class seen on either side, zeros included."""
+    counts = confusion_counts(df, label, prediction)
+    classes = _classes(counts)
+    rows = [(a, p, int(counts.get((a, p), 0))) for a in classes for p in classes]
+    return df.sparkSession.createDataFrame(rows, MATRIX_SCHEMA)
+
+
+def _safe(num: float, den: float) -> float:
+    return num / den if den else 0.0
+
+
+def report_rows(counts: dict[tuple[int, int], int], include_accuracy: bool = False) -> list[tuple]:
+    """Per-class precision, recall, F1 and support, then macro and weighted averages."""
+    classes = _classes(counts)
+    total = sum(v for (a, p), v in counts.items() if a is not None)
+    rows = []
+    for c in classes:
+        tp = counts.get((c, c), 0)
+        predicted = sum(v for (a, p), v in counts.items() if p == c)
+        support = sum(v for (a, p), v in counts.items() if a == c)
+        precision, recall = _safe(tp, predicted), _safe(tp, support)
+        f1 = _safe(2 * precision * recall, precision + recall)
+        rows.append((str(c), precision, recall, f1, support))
+    if rows:
+        macro = [sum(r[i] for r in rows) / len(rows) for i in (1, 2, 3)]
+        weighted = [_safe(sum(r[i] * r[4] for r in rows), total) for i in (1, 2, 3)]
+        rows.append(("macro avg", *macro, total))
+        rows.append(("weighted avg", *weighted, total))
+    if include_accuracy:
+        correct = sum(v for (a, p), v in counts.items() if a == p and a is not None)
+        share = _safe(correct, total)
+        rows.append(("accuracy", share, share, share, total))
+    return rows
 
 
 def classification_report(df: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -69,31 +105,5 @@ def classification_report(df: DataFrame, label: str = "label", prediction: str =
     Undefined ratios are 0.  ``include_accuracy`` adds an ``accuracy`` row with
     the share of correct predictions in every metric column.
     """
-    matrix = confusion_matrix(df, label, prediction)
-    per_class = (matrix.groupBy("actual").agg(F.sum("count").alias("support"))
-                 .withColumnRenamed("actual", "cls")
-                 .join(matrix.groupBy("predicted").agg(F.sum("count").alias("predicted_n"))
-                       .withColumnRenamed("predicted", "cls"), "cls")
-                 .join(matrix.where(F.col("actual") == F.col("predicted"))
-                       .select(F.col("actual").alias("cls"), F.col("count").alias("tp")), "cls"))
-    p = _ratio(F.col("tp"), F.col("predicted_n"))
-    r = _ratio(F.col("tp"), F.col("support"))
-    classes = per_class.select(
-        F.col("cls").cast("string").alias("label"), p.alias("precision"), r.alias("recall"),
-        F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0)).alias("f1"),
-        F.col("support").cast("long").alias("support"))
-    total = F.sum("support")
-    macro = classes.agg(F.lit("macro avg").alias("label"), F.avg("precision").alias("precision"),
-                        F.avg("recall").alias("recall"), F.avg("f1").alias("f1"),
-                        total.cast("long").alias("support"))
-    weighted = classes.agg(
-        F.lit("weighted avg").alias("label"),
-        *[_ratio(F.sum(F.col(m) * F.col("support")), total).alias(m) for m in ["precision", "recall", "f1"]],
-        total.cast("long").alias("support"))
-    report = classes.unionByName(macro).unionByName(weighted)
-    if include_accuracy:
-        acc = matrix.agg(_ratio(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))),
-                                F.sum("count")).alias("a"), F.sum("count").cast("long").alias("support"))
-        report = report.unionByName(acc.select(F.lit("accuracy").alias("label"), F.col("a").alias("precision"),
-                                               F.col("a").alias("recall"), F.col("a").alias("f1"), "support"))
-    return report
+    rows = report_rows(confusion_counts(df, label, prediction), include_accuracy)
+    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)

@@ -16,7 +16,7 @@ COUNT = "track_listen_count"
 
 def track_chart(spark: SparkSession, tables_dir: str, topn: int = 10, extra: int = 2) -> DataFrame:
     """The most-played tracks of the training table, ``topn + extra`` rows."""
-    training = lookup_jobs.training_rows(spark, tables_dir)
+    training = lookup_jobs.written_training_table(spark, tables_dir)
     return charts.top_tracks(training, topn, extra).select("rank", KEY, TITLE, ARTIST, COUNT)
 
 
@@ -27,20 +27,20 @@ def title_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def artist_chart(spark: SparkSession, tables_dir: str, topn: int = 10) -> DataFrame:
     """Artists of the training table ranked by summed play counts."""
-    training = lookup_jobs.training_rows(spark, tables_dir)
+    training = lookup_jobs.written_training_table(spark, tables_dir)
     return charts.top_by(training, ARTIST, topn, name="artist").select(
         "rank", "artist", "total_listen_count")
 
 
 def genre_chart(spark: SparkSession, tables_dir: str, topn: int = 10) -> DataFrame:
     """Genres of the training table ranked by summed play counts."""
-    training = lookup_jobs.training_rows(spark, tables_dir)
+    training = lookup_jobs.written_training_table(spark, tables_dir)
     return charts.top_by(training, "genre", topn).select("rank", "genre", "total_listen_count")
 
 
 def minmax_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirteen profile features of the training table rescaled to [0, 1]."""
-    training = lookup_jobs.training_rows(spark, tables_dir).cache()
+    training = lookup_jobs.written_training_table(spark, tables_dir)
     return charts.minmax_normalize(training, PROFILE_FEATURES, keep=[KEY, "popularity"])
 
 

@@ -91,12 +91,32 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   tables.track_analysis(spark, tables_dir))
 
 
+_WRITTEN_TRAINING: dict[tuple[str, str], str] = {}
+
+
 def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the training table, and write the list of failed audio lookups.
 
     The labelled tracks are written once and both outputs are computed from
     that table, so the history is scanned and counted a single time.
     """
+    return spark.read.schema(TRAINING).parquet(write_training_table(spark, tables_dir))
+
+
+def written_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training table written earlier in this session for ``tables_dir`` (built if absent).
+
+    Later jobs (split, model, charts of the model) read the written table
+    instead of recomputing the labelling and enrichment.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _WRITTEN_TRAINING:
+        _WRITTEN_TRAINING[key] = write_training_table(spark, tables_dir)
+    return spark.read.schema(TRAINING).parquet(_WRITTEN_TRAINING[key])
+
+
+def write_training_table(spark: SparkSession, tables_dir: str) -> str:
+    """Write the labelled tracks, the failed lookups and the training table; return its path."""
     folder = run_dir(spark, "training")
     labelled_path = write_parquet_table(_labelled(spark, tables_dir), f"{folder}/labelled")
     labelled = spark.read.parquet(labelled_path)
@@ -105,8 +125,7 @@ def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = lookups.training_table(labelled, tables.artist_hits(spark, tables_dir),
                                       tables.track_features(spark, tables_dir),
                                       tables.track_analysis(spark, tables_dir))
-    path = write_parquet_table(training, f"{folder}/training_table")
-    return spark.read.schema(TRAINING).parquet(path).select(*TRAINING_COLUMNS)
+    return write_parquet_table(training.select(*TRAINING_COLUMNS), f"{folder}/training_table")
 
 
 def training_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

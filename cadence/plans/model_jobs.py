@@ -25,7 +25,7 @@ _FITTED: dict[tuple[str, str], tuple[PipelineModel, DataFrame]] = {}
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written training table with its ``is_train`` flag."""
-    training = lookup_jobs.build_training_table(spark, tables_dir)
+    training = lookup_jobs.written_training_table(spark, tables_dir)
     return split.with_split(training, KEY, TRAIN_SIZE, SEED)
 
 
@@ -119,14 +119,14 @@ def build_playlist(spark: SparkSession, tables_dir: str, num_songs: int = 10,
 
 def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Soft voting checked with stand-in member probabilities: energy and danceability."""
-    training = lookup_jobs.training_rows(spark, tables_dir)
+    training = lookup_jobs.written_training_table(spark, tables_dir)
     voted = evaluation.soft_vote(training.select(KEY, "energy", "danceability"),
                                  ["energy", "danceability"])
     return voted.select(KEY, "probability", "prediction")
 
 
 def _rule_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    training = lookup_jobs.training_rows(spark, tables_dir)
+    training = lookup_jobs.written_training_table(spark, tables_dir)
     return training.select("popularity", (F.col("energy") > 0.5).cast("int").alias("prediction"))
 
 
