@@ -105,9 +105,9 @@ def matched_patterns(items: DataFrame) -> DataFrame:
     return items.select("*", F.explode(patterns).alias("pattern"))
 
 
-def random_draws(spark: SparkSession, n: int, seed: int = 42, types: Sequence[str] = ("track",),
-                 offset_min: int = 0, offset_max: int = 20) -> DataFrame:
-    """``n`` seeded search draws: draw_id, letter, pattern, item_type and offset.
+def draw_columns(row_id: str | Column, seed: int = 42, types: Sequence[str] = ("track",),
+                 offset_min: int = 0, offset_max: int = 20) -> list[Column]:
+    """Seeded letter, pattern, item type and offset columns for draws identified by ``row_id``.
 
     Offsets lie in ``[offset_min, offset_max]`` (both inclusive); an
     ``offset_max`` above 1000 is refused, as the search service refuses it.
@@ -118,17 +118,23 @@ def random_draws(spark: SparkSession, n: int, seed: int = 42, types: Sequence[st
         raise ValueError("need 0 <= offset_min <= offset_max")
     if not types:
         raise ValueError("at least one item type is needed")
-    ids = spark.range(n).withColumnRenamed("id", "draw_id")
-    letter = F.substring(F.lit(LETTERS), seeded_choice(seed, "letter", "draw_id", 26) + 1, 1)
-    shape = seeded_choice(seed, "shape", "draw_id", len(PATTERN_SHAPES))
+    letter = F.substring(F.lit(LETTERS), seeded_choice(seed, "letter", row_id, 26) + 1, 1)
+    shape = seeded_choice(seed, "shape", row_id, len(PATTERN_SHAPES))
     pattern = (F.when(shape == 0, F.concat(F.lit("%"), letter))
                .when(shape == 1, F.concat(letter, F.lit("%")))
                .otherwise(F.concat(F.lit("%"), letter, F.lit("%"))))
     type_choice = F.element_at(F.array(*[F.lit(t) for t in types]),
-                               seeded_choice(seed, "type", "draw_id", len(types)) + 1)
-    offset = F.lit(offset_min) + seeded_choice(seed, "offset", "draw_id", offset_max - offset_min + 1)
-    return ids.select("draw_id", letter.alias("letter"), pattern.alias("pattern"),
-                      type_choice.alias("item_type"), offset.cast("int").alias("offset"))
+                               seeded_choice(seed, "type", row_id, len(types)) + 1)
+    offset = F.lit(offset_min) + seeded_choice(seed, "offset", row_id, offset_max - offset_min + 1)
+    return [letter.alias("letter"), pattern.alias("pattern"), type_choice.alias("item_type"),
+            offset.cast("int").alias("offset")]
+
+
+def random_draws(spark: SparkSession, n: int, seed: int = 42, types: Sequence[str] = ("track",),
+                 offset_min: int = 0, offset_max: int = 20) -> DataFrame:
+    """``n`` seeded search draws: draw_id, letter, pattern, item_type and offset."""
+    columns = draw_columns("draw_id", seed, types, offset_min, offset_max)
+    return spark.range(n).withColumnRenamed("id", "draw_id").select("draw_id", *columns)
 
 
 def pick_at_offset(items: DataFrame, draws: DataFrame, max_offset: int | None = None) -> DataFrame:
@@ -141,9 +147,7 @@ def pick_at_offset(items: DataFrame, draws: DataFrame, max_offset: int | None =
     """
     if max_offset is None:
         max_offset = draws.agg(F.max("offset")).first()[0] or 0
-    matches = matched_patterns(distinct_items(items))
-    ranked = top_n(matches, [F.col("uri").asc()], max_offset + 1, by=["pattern", "item_type"],
-                   rank_col="match_rank")
+    ranked = ranked_matches(items, max_offset)
     # The number of draws is a caller's parameter, not a property of the data,
     # so broadcasting them is bounded.
     picks = F.broadcast(draws.withColumn("match_rank", F.col("offset") + 1))
@@ -180,3 +184,14 @@ def pick_playlist(liked: DataFrame, num_songs: int = 10, seed: int = 42) -> Data
     distinct = liked.select("track", "artist", "uri").distinct()
     return (distinct.orderBy(md5_hex(seed, F.col("uri")), "uri", "track", "artist")
             .limit(num_songs))
+
+
+def ranked_matches(items: DataFrame, max_offset: int, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``max_offset + 1`` matches by uri of every (``by``, pattern, item type).
+
+    At most 78 patterns times ``max_offset + 1`` rows per item type and ``by``
+    value, whatever the catalogue size.
+    """
+    matches = matched_patterns(distinct_items(items))
+    return top_n(matches, [F.col("uri").asc()], max_offset + 1, by=[*by, "pattern", "item_type"],
+                 rank_col="match_rank")

@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import catalog_jobs, chart_jobs, history_jobs, label_jobs, listener_jobs, lookup_jobs, model_jobs, stream_jobs
+from cadence.plans import (catalog_jobs, chart_jobs, history_jobs, label_jobs, listener_jobs,
+                           listener_playlist_jobs, lookup_jobs, model_jobs, stream_jobs)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "playlists_per_listener": listener_playlist_jobs.playlists_per_listener,
     "stream_ingest_history": stream_jobs.stream_ingest_history,
     "stream_enrich_plays": stream_jobs.stream_enrich_plays,
     "stream_play_counts": stream_jobs.stream_play_counts,
