@@ -62,7 +62,6 @@ def read_history_files(spark: SparkSession, paths: str | Sequence[str],
     if file_format == "json":
         return (reader.option("multiLine", "true")
                 .option("mode", "FAILFAST")
-                .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
                 .json(paths))
     if file_format == "parquet":
         return reader.parquet(*paths)
