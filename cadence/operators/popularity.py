@@ -89,17 +89,17 @@ def label_popularity(plays: DataFrame, topn: int = 10, by: Sequence[str] = ()) -
     """Label the ``topn`` most-played keys 1 and the ``topn`` least-played keys 0.
 
     One row per selected key (per group) with the first play's title, artist and
-    URI and the key's count.  Rows with a null group value are dropped.  A key in both sets is labelled 1, so with ``topn``
-    or fewer keys every label is 1.  The summary aggregate feeds both rankings;
-    its shuffle is reused by the second branch.
+    URI and the key's count.  Rows with a null group value are dropped.  A key
+    in both sets is labelled 1, so with ``topn`` or fewer keys every label is 1.
+
+    Both rankings read the same summary aggregate with the same columns, so the
+    plan computes it once and reuses its shuffle for the second ranking; the two
+    selections (at most ``2 * topn`` rows per group) are then merged by key.
     """
     for group in by:
         plays = plays.where(F.col(group).isNotNull())
     summary = track_summary(plays, by)
     columns = [*by, TITLE, ARTIST, "track_uri", KEY, COUNT]
-    top = most_played(summary, topn, by).select(*columns)
-    bottom = least_played(summary, topn, by).select(*columns)
-    keys = [*by, KEY]
-    only_bottom = bottom.join(top.select(*keys), on=keys, how="left_anti")
-    return (top.withColumn("popularity", F.lit(1))
-            .unionByName(only_bottom.withColumn("popularity", F.lit(0))))
+    top = most_played(summary, topn, by).select(*columns, F.lit(1).alias("popularity"))
+    bottom = least_played(summary, topn, by).select(*columns, F.lit(0).alias("popularity"))
+    return top.unionByName(bottom).groupBy(*columns).agg(F.max("popularity").alias("popularity"))

@@ -90,12 +90,14 @@ def heavy_hitters(keys: DataFrame, key: str, fraction: float = 0.01, counters: i
     """
     summaries = keys.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _misra_gries(counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"),
-                                          F.sum("cut").alias("cut"))
-    totals = merged.where(F.col("key").isNull())
-    total_rows = totals.select("rows").scalar()
-    total_cut = totals.select("cut").scalar()
-    candidates = merged.where(F.col("key").isNotNull())
-    return (candidates.where(F.col("count") + total_cut >= F.lit(fraction) * total_rows)
+    # The summaries (at most ``counters`` rows per input partition) are checkpointed
+    # to the shared checkpoint folder, so the input is read once although both the
+    # totals and the merged counts are computed from them.
+    summaries = summaries.checkpoint(eager=True)
+    totals = summaries.agg(F.sum("rows").alias("rows"), F.sum("cut").alias("cut")).first()
+    total_rows, total_cut = int(totals["rows"] or 0), int(totals["cut"] or 0)
+    merged = (summaries.where(F.col("key").isNotNull())
+              .groupBy("key").agg(F.sum("count").alias("count")))
+    return (merged.where(F.col("count") + F.lit(total_cut) >= F.lit(fraction * total_rows))
             .select(F.col("key").alias(key),
-                    (F.col("count") + F.floor(total_cut / F.lit(2))).cast("long").alias(name)))
+                    (F.col("count") + F.lit(total_cut // 2)).cast("long").alias(name)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadence.functions import track_id
 from cadence.operators import lookups
 from cadence.operators.popularity import drop_unnamed_plays
-from cadence.plans import label_jobs, tables
+from cadence.plans import label_jobs, tables, written
 from cadence.schemas import AUDIO_FEATURE_FIELDS, TRAINING, TRAINING_COLUMNS
 from cadence.session import run_dir
 from cadence.sources import read_csv_table, write_csv_table, write_parquet_table
@@ -33,7 +33,9 @@ def analysis_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_jobs.labelled_tracks(spark, tables_dir)
+    """The labelled tracks (at most 500 rows), written once per session."""
+    return written.once(spark, tables_dir, "labelled_tracks",
+                        lambda: label_jobs.labelled_tracks(spark, tables_dir))
 
 
 def attach_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,48 +86,30 @@ def pending_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(missing_tracks.select(F.lit("track").alias("kind"), "lookup_key")))
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training table as a lazy plan (not written)."""
-    return lookups.training_table(_labelled(spark, tables_dir), tables.artist_hits(spark, tables_dir),
-                                  tables.track_features(spark, tables_dir),
-                                  tables.track_analysis(spark, tables_dir))
-
-
-_WRITTEN_TRAINING: dict[tuple[str, str], str] = {}
-
-
 def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the training table, and write the list of failed audio lookups.
 
-    The labelled tracks are written once and both outputs are computed from
-    that table, so the history is scanned and counted a single time.
+    Both outputs start from the labelled tracks, which are written once, so
+    the history is scanned and counted a single time.
     """
-    return spark.read.schema(TRAINING).parquet(write_training_table(spark, tables_dir))
-
+    folder = run_dir(spark, "training")
+    labelled = _labelled(spark, tables_dir)
+    feats, analysis = _narrowed_audio(spark, tables_dir, labelled)
+    write_parquet_table(lookups.missing_audio(labelled, feats, analysis), f"{folder}/missing_audio")
+    path = write_parquet_table(_training(spark, tables_dir, labelled), f"{folder}/training_table")
+    return spark.read.schema(TRAINING).parquet(path)
 
-def written_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training table written earlier in this session for ``tables_dir`` (built if absent).
 
-    Later jobs (split, model, charts of the model) read the written table
-    instead of recomputing the labelling and enrichment.
-    """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _WRITTEN_TRAINING:
-        _WRITTEN_TRAINING[key] = write_training_table(spark, tables_dir)
-    return spark.read.schema(TRAINING).parquet(_WRITTEN_TRAINING[key])
+def _training(spark: SparkSession, tables_dir: str, labelled: DataFrame) -> DataFrame:
+    return lookups.training_table(labelled, tables.artist_hits(spark, tables_dir),
+                                  tables.track_features(spark, tables_dir),
+                                  tables.track_analysis(spark, tables_dir)).select(*TRAINING_COLUMNS)
 
 
-def write_training_table(spark: SparkSession, tables_dir: str) -> str:
-    """Write the labelled tracks, the failed lookups and the training table; return its path."""
-    folder = run_dir(spark, "training")
-    labelled_path = write_parquet_table(_labelled(spark, tables_dir), f"{folder}/labelled")
-    labelled = spark.read.parquet(labelled_path)
-    feats, analysis = _narrowed_audio(spark, tables_dir, labelled)
-    write_parquet_table(lookups.missing_audio(labelled, feats, analysis), f"{folder}/missing_audio")
-    training = lookups.training_table(labelled, tables.artist_hits(spark, tables_dir),
-                                      tables.track_features(spark, tables_dir),
-                                      tables.track_analysis(spark, tables_dir))
-    return write_parquet_table(training.select(*TRAINING_COLUMNS), f"{folder}/training_table")
+def written_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training table, written once per session and read by the chart and model jobs."""
+    return written.once(spark, tables_dir, "training_table",
+                        lambda: _training(spark, tables_dir, _labelled(spark, tables_dir)))
 
 
 def training_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
