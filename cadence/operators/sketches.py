@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.session import shared_dir
+
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_config_k: int = 14,
                     name: str = "estimate") -> DataFrame:
@@ -93,6 +95,7 @@ def heavy_hitters(keys: DataFrame, key: str, fraction: float = 0.01, counters: i
     # The summaries (at most ``counters`` rows per input partition) are checkpointed
     # to the shared checkpoint folder, so the input is read once although both the
     # totals and the merged counts are computed from them.
+    shared_dir(keys.sparkSession)
     summaries = summaries.checkpoint(eager=True)
     totals = summaries.agg(F.sum("rows").alias("rows"), F.sum("cut").alias("cut")).first()
     total_rows, total_cut = int(totals["rows"] or 0), int(totals["cut"] or 0)

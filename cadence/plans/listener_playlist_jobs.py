@@ -23,6 +23,7 @@ from cadence.operators import popularity as pop
 from cadence.operators.ranking import top_n
 from cadence.plans import tables
 from cadence.schemas import MODEL_FEATURES
+from cadence.session import shared_dir
 
 MAX_OFFSET = 20
 
@@ -60,7 +61,12 @@ def playlists(plays: DataFrame, artist_hits: DataFrame, items: DataFrame, track_
     features = lookups.current_audio_features(track_features)
     means = lookups.analysis_means(track_analysis)
     genres = lookups.artist_genre(artist_hits)
-    params = listener_models.fit(listener_training(plays, features, means, topn), "listener_id")
+    # Both derived tables are small (at most 2 * topn rows, then one row per
+    # listener) and each is read several times: checkpointing them to the shared
+    # checkpoint folder cuts the lineage, so the history is scanned and ranked once.
+    shared_dir(plays.sparkSession)
+    training = listener_training(plays, features, means, topn).checkpoint(eager=True)
+    params = listener_models.fit(training, "listener_id").checkpoint(eager=True)
     chosen = favourite_genres(plays, genres).join(params.select("listener_id"), "listener_id")
     draws = listener_draws(chosen, n_draws, seed)
     tracks = items.where((F.col("item_type") == "track") & F.col("genre").isNotNull())
