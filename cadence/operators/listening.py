@@ -156,3 +156,28 @@ def late_play_report(plays: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.count(F.when(delay > F.lit(LATE_AFTER_MICROS), F.lit(1))).alias("late_plays"),
                  (F.max(delay) / F.lit(float(MICROS_PER_HOUR))).alias("max_delay_hours")))
+
+
+def skip_rate_by_track(plays: DataFrame) -> DataFrame:
+    """Per track key: plays, plays with a known skip flag, skipped plays and the skip share.
+
+    The flag is missing on many rows, so the share is over plays whose flag is
+    known; it is null when no play of the key has one.
+    """
+    keyed = drop_unnamed_plays(plays).withColumn(KEY, track_key()).where(F.col(KEY).isNotNull())
+    return (keyed.groupBy(KEY)
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count("skipped").alias("known_skip_flag"),
+                 F.count(F.when(F.col("skipped"), F.lit(1))).alias("skipped"))
+            .withColumn("skip_rate", F.try_divide(F.col("skipped").cast("double"),
+                                                  F.col("known_skip_flag"))))
+
+
+def listening_by_hour(plays: DataFrame) -> DataFrame:
+    """Per UTC hour of day: named plays, distinct listeners and total time played."""
+    dated = drop_unnamed_plays(plays).where(F.col("ts").isNotNull())
+    micros_in_day = F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000))
+    hour = F.floor(micros_in_day / F.lit(MICROS_PER_HOUR)).cast("int")
+    return (dated.groupBy(hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("listener_id").alias("listeners"),
+                 F.sum("ms_played").cast("long").alias("ms_played")))

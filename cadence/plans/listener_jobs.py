@@ -106,3 +106,13 @@ def heavy_hitter_tracks(spark: SparkSession, tables_dir: str, fraction: float =
     """Track keys each holding at least ``fraction`` of all named plays, with estimated plays."""
     named = drop_unnamed_plays(tables.plays(spark, tables_dir)).select(track_key().alias(KEY))
     return sketches.heavy_hitters(named, KEY, fraction, name="est_plays")
+
+
+def skip_rate_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track key: how often its plays were skipped, among plays with a known skip flag."""
+    return listening.skip_rate_by_track(tables.plays(spark, tables_dir))
+
+
+def listening_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, listeners and time played per UTC hour of day."""
+    return listening.listening_by_hour(tables.plays(spark, tables_dir))

@@ -12,6 +12,8 @@ from cadence.plans import (catalog_jobs, chart_jobs, history_jobs, label_jobs, l
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "skip_rate_by_track": listener_jobs.skip_rate_by_track,
+    "listening_by_hour": listener_jobs.listening_by_hour,
     "playlists_per_listener": listener_playlist_jobs.playlists_per_listener,
     "stream_ingest_history": stream_jobs.stream_ingest_history,
     "stream_enrich_plays": stream_jobs.stream_enrich_plays,
