@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import track_key, utc_year
 from cadence.operators.popularity import ARTIST, TITLE, drop_unnamed_plays
+from cadence.sources import read_history_files
 
 # Fields of a clean play that the later jobs use.
 CLEAN_PLAY_COLUMNS = ["ts", "listener_id", TITLE, ARTIST, "track_uri", "source_file"]
@@ -32,6 +33,21 @@ def plays_by_year(plays: DataFrame) -> DataFrame:
     return with_year(drop_unnamed_plays(plays).where(F.col("ts").isNotNull()))
 
 
+def load_history(spark: SparkSession, paths: str | Sequence[str], file_format: str = "json",
+                 by_year: bool = False, columns: Sequence[str] | None = CLEAN_PLAY_COLUMNS) -> DataFrame:
+    """Read export files and return the clean plays, optionally with their UTC ``year``.
+
+    All files form one table (a year spread over several files is one group).
+    With ``by_year`` plays without a timestamp are dropped, since they have no
+    year.  ``columns=None`` keeps every input field.
+    """
+    plays = read_history_files(spark, paths, file_format)
+    clean = plays_by_year(plays) if by_year else drop_unnamed_plays(plays)
+    if columns is not None:
+        clean = clean.select(*columns, *(["year"] if by_year else []))
+    return clean
+
+
 def validate_history(plays: DataFrame) -> DataFrame:
     """Per export file: rows, incomplete rows by kind, and repeated rows.
 

@@ -45,6 +45,20 @@ def play_counts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return keyed.groupBy(*by, KEY).agg(F.count(F.lit(1)).alias(COUNT))
 
 
+def with_listen_count(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every named play with ``track_artist`` and its key's total ``track_listen_count``.
+
+    The count is null for a null key.  It is built as the count aggregate joined
+    back on the key (and ``by``), not as a window partitioned by the key: the
+    join is broadcast when adaptive execution measures the counts as small, and
+    otherwise a sort-merge join whose hot-key partitions it splits, whereas a
+    window would hold every play of the hottest track in one task.
+    """
+    keyed = with_track_key(drop_unnamed_plays(plays))
+    counts = play_counts(plays, by)
+    return keyed.join(counts, on=[*by, KEY], how="left")
+
+
 def _first_play_struct():
     # Earliest play: ts ascending with nulls last, then track_uri ascending with
     # nulls last, then title and artist.  Struct comparison puts nulls first, so

@@ -24,18 +24,22 @@ def ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(clean.schema).parquet(path)
 
 
-def ingest_history_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_history_by_year(spark: SparkSession, tables_dir: str, file_format: str = "parquet") -> DataFrame:
     """Split named plays by UTC calendar year, one folder per year with every input field.
 
     The ``rebalance`` hint lets adaptive execution cut a large year into several
     evenly sized write tasks and merge small ones, so the output has neither one
-    huge file per year nor one file per input task and year.
+    huge file per year nor one file per input task and year.  ``file_format``
+    is ``parquet`` or ``csv`` (delimited text with a header, as spreadsheets read).
     """
-    yearly = history.plays_by_year(tables.plays(spark, tables_dir))
-    path = write_parquet_table(yearly.hint("rebalance", "year"),
-                               run_dir(spark, "plays_by_year"), partition_by=["year"])
+    yearly = history.plays_by_year(tables.plays(spark, tables_dir)).hint("rebalance", "year")
     schema = T.StructType([*PLAYS.fields, T.StructField("year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path)
+    folder = run_dir(spark, "plays_by_year")
+    if file_format == "csv":
+        write_csv_table(yearly, folder, partition_by=["year"])
+        return read_csv_table(spark, folder, schema)
+    write_parquet_table(yearly, folder, partition_by=["year"])
+    return spark.read.schema(schema).parquet(folder)
 
 
 def export_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,16 +27,8 @@ def play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listen_count_per_play(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every named play with the total play count of its track key.
-
-    Built as an aggregate joined back to the plays, not as a window partitioned
-    by the key: the join is a sort-merge (or broadcast, when AQE sees a small
-    count table) join whose skewed partitions AQE splits, whereas a window
-    would hold all plays of the hottest track in one task.
-    """
-    plays = pop.with_track_key(pop.drop_unnamed_plays(tables.plays(spark, tables_dir)))
-    counts = pop.play_counts(tables.plays(spark, tables_dir))
-    return (plays.join(counts, on=pop.KEY, how="left")
+    """Every named play with the total play count of its track key."""
+    return (pop.with_listen_count(tables.plays(spark, tables_dir))
             .select("ts", "listener_id", pop.TITLE, pop.ARTIST, "track_uri", pop.KEY, pop.COUNT))
 
 

@@ -78,9 +78,16 @@ def write_parquet_table(df: DataFrame, path: str, partition_by: Sequence[str] =
     return path
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write comma-separated text with one header line per file and no row index."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists",
+                    partition_by: Sequence[str] = ()) -> str:
+    """Write comma-separated text with one header line per file and no row index.
+
+    ``partition_by`` writes one folder per value (for example one per year).
+    """
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return path
 
 

@@ -265,3 +265,29 @@ def test_json_history_reads_and_rejects_malformed(spark, scratch_dir):
         f.write('[{"ts": "2022-01-01T00:00:00Z", "listener_id": "not a number"')
     with pytest.raises(Exception):
         read_history_files(spark, f"{scratch_dir}/bad/*.json").collect()
+
+
+def test_load_history_by_year_across_files(spark, scratch_dir):
+    # Two made-up export files that share the year 2022.
+    os.makedirs(f"{scratch_dir}/exports")
+    files = {"a.json": [{"ts": "2022-03-01T10:00:00Z", "master_metadata_track_name": "A",
+                         "master_metadata_album_artist_name": "x", "listener_id": 1,
+                         "source_file": "a.json"}],
+             "b.json": [{"ts": "2022-11-01T10:00:00Z", "master_metadata_track_name": "B",
+                         "master_metadata_album_artist_name": "x", "listener_id": 1,
+                         "source_file": "b.json"},
+                        {"ts": None, "master_metadata_track_name": "C", "listener_id": 1,
+                         "source_file": "b.json"}]}
+    for name, rows in files.items():
+        with open(f"{scratch_dir}/exports/{name}", "w", encoding="utf-8") as f:
+            json.dump(rows, f, indent=2)
+    by_year = history.load_history(spark, f"{scratch_dir}/exports/*.json", by_year=True)
+    assert [(r.year, r.n) for r in by_year.groupBy("year").agg(F.count("*").alias("n")).collect()] == [(2022, 2)]
+    assert history.load_history(spark, f"{scratch_dir}/exports/*.json").count() == 3
+
+
+def test_listen_count_per_play_with_hot_key(spark):
+    plays = counted(spark, {"hot": 30, "cold": 1})
+    plays = plays.union(plays_df(spark, [play("orphan", None)]))
+    got = {(r.track_artist, r.track_listen_count) for r in popularity.with_listen_count(plays).collect()}
+    assert got == {("hot - x", 30), ("cold - x", 1), (None, None)}
