@@ -95,3 +95,19 @@ def test_daily_plays_close_days_after_lateness(spark, data_root):
     for (listener, day), plays in exact.items():
         if (last_day - day).days >= 3:
             assert result[(listener, day)] == plays
+
+
+def test_dedupe_drops_copies_resent_after_a_restart(spark, data_root, landing):
+    plays = spark.read.schema(PLAYS).parquet(f"{data_root}/odd/plays.parquet")
+    named = plays.where(F.col("master_metadata_track_name").isNotNull() & F.col("ts").isNotNull())
+    first = named.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == 0)
+    # A resent copy of the first file's plays, arriving later from another file.
+    resent = first.withColumn("source_file", F.concat(F.col("source_file"), F.lit("_resend")))
+    out, ck = f"{landing}/plays", f"{landing}/ck"
+    _land(spark, plays, landing, [("first", first)])
+    streams.dedupe(streams.read_play_stream(spark, f"{landing}/in"), out, ck)
+    _land(spark, plays, landing, [("resent", resent), ("rest", named)])
+    streams.dedupe(streams.read_play_stream(spark, f"{landing}/in", max_files_per_trigger=1), out, ck)
+    got = spark.read.parquet(out)
+    keys = got.select(*streams.PLAY_IDENTITY)
+    assert keys.count() == keys.distinct().count() == named.select(*streams.PLAY_IDENTITY).distinct().count()
