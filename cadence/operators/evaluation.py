@@ -27,6 +27,11 @@ def soft_vote(df: DataFrame, probability_cols: Sequence[str], probability: str =
             .withColumn(prediction, (F.col(probability) > F.lit(0.5)).cast("int")))
 
 
+def keep_liked(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Candidates predicted as class 1."""
+    return scored.where(F.col(prediction) == 1)
+
+
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: scored rows, correct predictions and their share."""
     correct = F.sum((F.col(label) == F.col(prediction)).cast("long"))

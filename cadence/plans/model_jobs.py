@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions import track_id
 from cadence.operators import catalog, evaluation, model, split
 from cadence.plans import catalog_jobs, lookup_jobs
 from cadence.schemas import MODEL_FEATURES
@@ -109,12 +110,20 @@ def score_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_playlist(spark: SparkSession, tables_dir: str, num_songs: int = 10,
-                   genre: str = catalog_jobs.PLAYLIST_GENRE, seed: int = SEED) -> DataFrame:
-    """Up to ``num_songs`` distinct tracks of a genre that the ensemble predicts are liked."""
+                   genre: str = catalog_jobs.PLAYLIST_GENRE, seed: int = SEED,
+                   n_draws: int | None = None) -> DataFrame:
+    """Up to ``num_songs`` distinct tracks of a genre that the ensemble predicts are liked.
+
+    ``n_draws=None`` scores the whole genre-filtered catalogue; a number scores
+    only the tracks found by that many seeded wildcard draws (``sample_catalog``).
+    """
     fitted_model, _ = fitted(spark, tables_dir)
     pool = catalog_jobs.genre_candidates(spark, tables_dir, genre)
+    if n_draws is not None:
+        sampled = catalog_jobs.sample_catalog(spark, tables_dir, n_draws, seed, genre)
+        pool = pool.join(sampled.select(track_id("uri").alias("uri")).distinct(), "uri", "left_semi")
     scored = model.score(fitted_model, pool, keep=["track", "artist", "uri"])
-    return catalog.pick_playlist(scored.where(F.col("prediction") == 1), num_songs, seed)
+    return catalog.pick_playlist(evaluation.keep_liked(scored), num_songs, seed)
 
 
 def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,10 @@ def test_playlists_per_listener_laws(spark, tables_dir):
         assert len({p.uri for p in picks}) == len(picks)
         assert sorted(p.rank for p in picks) == list(range(1, len(picks) + 1))
         assert len({p.genre for p in picks}) == 1
+
+
+def test_build_playlist_from_sampled_candidates(spark, tables_dir):
+    rows = model_jobs.build_playlist(spark, tables_dir, n_draws=200).collect()
+    sampled = {r.uri.split(":")[-1] for r in catalog_jobs.sample_catalog(spark, tables_dir).collect()}
+    assert len(rows) <= 10
+    assert all(r.uri in sampled for r in rows)
