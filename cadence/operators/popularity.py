@@ -45,17 +45,20 @@ def play_counts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return keyed.groupBy(*by, KEY).agg(F.count(F.lit(1)).alias(COUNT))
 
 
-def with_listen_count(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_listen_count(plays: DataFrame, by: Sequence[str] = (),
+                      counts: DataFrame | None = None) -> DataFrame:
     """Every named play with ``track_artist`` and its key's total ``track_listen_count``.
 
-    The count is null for a null key.  It is built as the count aggregate joined
-    back on the key (and ``by``), not as a window partitioned by the key: the
-    join is broadcast when adaptive execution measures the counts as small, and
-    otherwise a sort-merge join whose hot-key partitions it splits, whereas a
-    window would hold every play of the hottest track in one task.
+    The count is null for a null key.  It is the count aggregate joined back on
+    the key (and ``by``), not a window partitioned by the key, which would hold
+    every play of the hottest track in one task.  Pass ``counts`` read from a
+    written :func:`play_counts` table: the join then shuffles both sides, and
+    adaptive execution splits the partition of a key holding a large share of
+    the plays (it cannot when the counts come straight from an aggregate that is
+    already partitioned by the key).  Small counts are broadcast instead.
     """
     keyed = with_track_key(drop_unnamed_plays(plays))
-    counts = play_counts(plays, by)
+    counts = play_counts(plays, by) if counts is None else counts
     return keyed.join(counts, on=[*by, KEY], how="left")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import utc_year
 from cadence.operators import popularity as pop
-from cadence.plans import tables
+from cadence.plans import tables, written
 from cadence.session import run_dir
 from cadence.sources import write_parquet_table
 
@@ -26,9 +26,20 @@ def play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pop.play_counts(tables.plays(spark, tables_dir))
 
 
+def written_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per track key, written once per session and read back by joining jobs."""
+    return written.once(spark, tables_dir, "play_counts",
+                        lambda: pop.play_counts(tables.plays(spark, tables_dir)))
+
+
 def listen_count_per_play(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every named play with the total play count of its track key."""
-    return (pop.with_listen_count(tables.plays(spark, tables_dir))
+    """Every named play with the total play count of its track key.
+
+    The counts are read from their written table, so the join back to the plays
+    is a shuffle of both sides whose hot-track partitions adaptive execution splits.
+    """
+    counts = written_play_counts(spark, tables_dir)
+    return (pop.with_listen_count(tables.plays(spark, tables_dir), counts=counts)
             .select("ts", "listener_id", pop.TITLE, pop.ARTIST, "track_uri", pop.KEY, pop.COUNT))
 
 

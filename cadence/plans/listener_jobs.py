@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import track_key
-from cadence.operators import listening, lookups, sketches
+from cadence.operators import listening, sketches
 from cadence.operators.popularity import ARTIST, KEY, drop_unnamed_plays
-from cadence.plans import tables
+from cadence.plans import lookup_jobs, tables
 
 # Audio fields summarised by the quartile job.
 QUARTILE_FEATURES = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness",
@@ -16,11 +16,11 @@ QUARTILE_FEATURES = ["danceability", "energy", "speechiness", "acousticness", "i
 
 
 def _genres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.artist_genre(tables.artist_hits(spark, tables_dir))
+    return lookup_jobs.reduced_genres(spark, tables_dir)
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.current_audio_features(tables.track_features(spark, tables_dir))
+    return lookup_jobs.reduced_features(spark, tables_dir)
 
 
 def genre_mix_by_listener(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from cadence.functions import md5_hex, track_id
 from cadence.operators import catalog, listener_models, listening, lookups
 from cadence.operators import popularity as pop
 from cadence.operators.ranking import top_n
-from cadence.plans import tables
+from cadence.plans import lookup_jobs, tables
 from cadence.schemas import MODEL_FEATURES
 from cadence.session import shared_dir
 
@@ -54,13 +54,14 @@ def listener_draws(listeners: DataFrame, n_draws: int, seed: int) -> DataFrame:
     return numbered.select("*", *catalog.draw_columns(row_id, seed, ["track"], 0, MAX_OFFSET))
 
 
-def playlists(plays: DataFrame, artist_hits: DataFrame, items: DataFrame, track_features: DataFrame,
-              track_analysis: DataFrame, topn: int = 10, n_draws: int = 200, num_songs: int = 10,
+def playlists(plays: DataFrame, genres: DataFrame, items: DataFrame, features: DataFrame,
+              means: DataFrame, topn: int = 10, n_draws: int = 200, num_songs: int = 10,
               seed: int = 42) -> DataFrame:
-    """Up to ``num_songs`` liked tracks per listener from their own model and favourite genre."""
-    features = lookups.current_audio_features(track_features)
-    means = lookups.analysis_means(track_analysis)
-    genres = lookups.artist_genre(artist_hits)
+    """Up to ``num_songs`` liked tracks per listener from their own model and favourite genre.
+
+    ``genres``, ``features`` and ``means`` are the reduced lookups (one row per
+    artist name or track id), best read from written tables.
+    """
     # Both derived tables are small (at most 2 * topn rows, then one row per
     # listener) and each is read several times: checkpointing them to the shared
     # checkpoint folder cuts the lineage, so the history is scanned and ranked once.
@@ -89,6 +90,7 @@ def playlists(plays: DataFrame, artist_hits: DataFrame, items: DataFrame, track_
 def playlists_per_listener(spark: SparkSession, tables_dir: str, topn: int = 10, n_draws: int = 200,
                            num_songs: int = 10, seed: int = 42) -> DataFrame:
     """Label, train and build a playlist for every listener, in one job."""
-    return playlists(tables.plays(spark, tables_dir), tables.artist_hits(spark, tables_dir),
-                     tables.catalog_items(spark, tables_dir), tables.track_features(spark, tables_dir),
-                     tables.track_analysis(spark, tables_dir), topn, n_draws, num_songs, seed)
+    means = lookups.analysis_means(tables.track_analysis(spark, tables_dir))
+    return playlists(tables.plays(spark, tables_dir), lookup_jobs.reduced_genres(spark, tables_dir),
+                     tables.catalog_items(spark, tables_dir), lookup_jobs.reduced_features(spark, tables_dir),
+                     means, topn, n_draws, num_songs, seed)

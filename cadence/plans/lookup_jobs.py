@@ -32,6 +32,24 @@ def analysis_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.analysis_means(tables.track_analysis(spark, tables_dir))
 
 
+def reduced_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre per artist name (``query``, ``genre``), written once per session.
+
+    Joins of plays to a written lookup shuffle both sides, which lets adaptive
+    execution split the partition of an artist or track holding a large share
+    of the plays; a lookup fed straight from its aggregate would not be
+    re-shuffled and its hot partition could not be split.
+    """
+    return written.once(spark, tables_dir, "artist_genre",
+                        lambda: lookups.artist_genre(tables.artist_hits(spark, tables_dir)))
+
+
+def reduced_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current audio features per track id (with ``has_features``), written once per session."""
+    return written.once(spark, tables_dir, "current_audio_features",
+                        lambda: lookups.current_audio_features(tables.track_features(spark, tables_dir)))
+
+
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled tracks (at most 500 rows), written once per session."""
     return written.once(spark, tables_dir, "labelled_tracks",
@@ -125,11 +143,16 @@ def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both lookups are unbounded (they grow with artists and tracks), so no
     broadcast is forced: adaptive execution broadcasts a side it measures as
     small and otherwise splits the partitions of hot tracks in the sort-merge
-    join, keeping the row count exact however skewed the plays are.
+    join (the lookups are read from written tables so both sides are shuffled),
+    keeping the row count exact however skewed the plays are.
     """
-    plays = drop_unnamed_plays(tables.plays(spark, tables_dir))
-    genres = lookups.artist_genre(tables.artist_hits(spark, tables_dir))
-    feats = lookups.current_audio_features(tables.track_features(spark, tables_dir))
-    enriched = lookups.enrich_plays(plays, genres, feats)
+    enriched = enriched_plays(spark, tables_dir)
     path = write_parquet_table(enriched, run_dir(spark, "enriched_plays"))
     return spark.read.schema(enriched.schema).parquet(path)
+
+
+def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named plays joined to the written genre and feature lookups (lazy)."""
+    plays = drop_unnamed_plays(tables.plays(spark, tables_dir))
+    return lookups.enrich_plays(plays, reduced_genres(spark, tables_dir),
+                                reduced_features(spark, tables_dir))
