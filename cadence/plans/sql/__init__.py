@@ -18,5 +18,5 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The reference SQL of one job."""
+    """The DuckDB SQL of one job."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
