@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import lookups
 from cadence.operators.popularity import KEY
-from cadence.plans import tables
+from cadence.plans import lookup_jobs
 from cadence.session import run_dir
 from cadence.streaming import plays as streams
 
@@ -33,8 +32,10 @@ def stream_ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich plays with genre and current audio fields as they stream in."""
     folder = run_dir(spark, "stream_enrich")
-    genres = lookups.artist_genre(tables.artist_hits(spark, tables_dir))
-    feats = lookups.current_audio_features(tables.track_features(spark, tables_dir))
+    # The static side of a stream-static join is evaluated for every micro-batch,
+    # so it reads the written reduced lookups instead of re-aggregating raw fetches.
+    genres = lookup_jobs.reduced_genres(spark, tables_dir)
+    feats = lookup_jobs.reduced_features(spark, tables_dir)
     streams.enrich_stream(_stream(spark, tables_dir), genres, feats, f"{folder}/enriched",
                           f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/enriched")

@@ -29,6 +29,13 @@ def test_per_group_top_n_limits_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_large_per_group_limit_still_limits_before_the_shuffle(spark):
+    counts = spark.range(5000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    ranked = top_n(counts, [F.col("v").asc()], 1001, by=["g"])
+    assert _plan(ranked).count("WindowGroupLimit") >= 2
+    assert ranked.count() == 3003
+
+
 def test_labelling_reads_the_history_once(spark, data_root):
     plays = spark.read.parquet(f"{data_root}/sf0.01/plays.parquet")
     df = popularity.label_popularity(plays, 250)
