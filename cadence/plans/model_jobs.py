@@ -37,7 +37,7 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve model features z-scored with training-row statistics, for every row."""
-    rows = split_rows(spark, tables_dir).cache()
+    rows = split_rows(spark, tables_dir)
     stats = split.training_statistics(rows, MODEL_FEATURES)
     return split.standardize(rows, stats, keep=[KEY, "is_train"])
 
