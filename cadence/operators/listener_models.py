@@ -12,8 +12,8 @@ twice the labelling parameter, so every group is small) give:
   distance to each class mean (a softmax over negative distances).
 
 The two members' class-1 probabilities are averaged (soft voting, class 1 only
-above 0.5).  Fitting is a few ``groupBy`` aggregations ending in one parameter
-row per listener; scoring is an equi-join of candidates to that row, with array
+above 0.5).  Fitting is one ``groupBy`` aggregation giving one parameter row per
+listener; scoring is an equi-join of candidates to that row, with array
 arithmetic in the JVM.  A listener whose labelled tracks hold a single class has no model.
 """
 
@@ -49,28 +49,39 @@ def fit(training: DataFrame, group: str, target: str = "popularity",
 
     Columns: the group, ``mean`` and ``std`` (scaling), and per class c in
     {0, 1}: ``prior_c``, ``mu_c`` and ``var_c`` (arrays over the features).
+
+    One aggregation per group computes everything: the overall mean and
+    population deviation of each raw feature, and per class its row count,
+    mean and population variance.  Z-scoring is affine, so the class
+    statistics of the z-scores follow from the raw ones:
+    ``mu_c = (mean_c - mean) / std`` and ``var_c = variance_c / std ** 2``.
     """
     rows = training.select(group, F.col(target).cast("int").alias("cls"), _features(features).alias("x"))
     n = len(features)
-    scaling = rows.groupBy(group).agg(
+
+    def of_class(c: int, i: int) -> Column:
+        return F.when(F.col("cls") == c, F.col("x")[i])
+
+    per_group = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("cls").alias("low"), F.max("cls").alias("high"),
         F.array(*[F.avg(F.col("x")[i]) for i in range(n)]).alias("mean"),
         F.array(*[F.coalesce(F.nullif(F.stddev_pop(F.col("x")[i]), F.lit(0.0)), F.lit(1.0))
                   for i in range(n)]).alias("std"),
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("cls").alias("classes"),
-        F.min("cls").alias("low"), F.max("cls").alias("high"))
-    usable = scaling.where((F.col("classes") == 2) & (F.col("low") == 0) & (F.col("high") == 1))
-    scaled = rows.join(usable.select(group, "mean", "std", "rows"), group).select(
-        group, "cls", "rows", _zscore(F.col("x"), F.col("mean"), F.col("std")).alias("z"))
-    per_class = scaled.groupBy(group, "cls").agg(
-        (F.count(F.lit(1)) / F.max("rows")).alias("prior"),
-        F.array(*[F.avg(F.col("z")[i]) for i in range(n)]).alias("mu"),
-        F.array(*[F.greatest(F.var_pop(F.col("z")[i]), F.lit(VARIANCE_FLOOR)) for i in range(n)])
-        .alias("var"))
-    by_class = per_class.groupBy(group).agg(*[
-        F.max(F.when(F.col("cls") == c, F.col(field))).alias(f"{field}_{c}")
-        for c in (0, 1) for field in ("prior", "mu", "var")])
-    return usable.select(group, "mean", "std").join(by_class, group)
+        *[F.count(F.when(F.col("cls") == c, F.lit(1))).alias(f"count_{c}") for c in (0, 1)],
+        *[F.array(*[F.avg(of_class(c, i)) for i in range(n)]).alias(f"raw_mu_{c}") for c in (0, 1)],
+        *[F.array(*[F.var_pop(of_class(c, i)) for i in range(n)]).alias(f"raw_var_{c}") for c in (0, 1)])
+    # Integer classes with minimum 0 and maximum 1: both classes are present.
+    usable = per_group.where((F.col("low") == 0) & (F.col("high") == 1))
+    mean, std = F.col("mean"), F.col("std")
+    per_class = []
+    for c in (0, 1):
+        mu = F.zip_with(F.zip_with(F.col(f"raw_mu_{c}"), mean, lambda m, g: m - g), std, lambda d, s: d / s)
+        var = F.zip_with(F.col(f"raw_var_{c}"), std,
+                         lambda v, s: F.greatest(v / (s * s), F.lit(VARIANCE_FLOOR)))
+        per_class += [(F.col(f"count_{c}") / F.col("rows")).alias(f"prior_{c}"),
+                      mu.alias(f"mu_{c}"), var.alias(f"var_{c}")]
+    return usable.select(group, "mean", "std", *per_class)
 
 
 def _log_likelihood(z: Column, c: int) -> Column:

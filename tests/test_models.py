@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +127,31 @@ def test_build_playlist_from_sampled_candidates(spark, tables_dir):
     sampled = {r.uri.split(":")[-1] for r in catalog_jobs.sample_catalog(spark, tables_dir).collect()}
     assert len(rows) <= 10
     assert all(r.uri in sampled for r in rows)
+
+
+def test_listener_model_parameters_match_brute_force(spark):
+    # Built rows: five listeners with both classes, one with a single class
+    # (no model), and one feature that is constant everywhere.
+    rng = random.Random(3)
+    rows = []
+    for listener in range(6):
+        for i in range(15):
+            cls = 1 if (i % 3 or listener == 5) else 0
+            x = [rng.gauss(listener, 1 + j) for j in range(len(MODEL_FEATURES))]
+            x[2] = 7.0
+            rows.append((listener, cls, *x))
+    training = spark.createDataFrame(rows, ["listener_id", "popularity", *MODEL_FEATURES])
+    params = {r.listener_id: r for r in listener_models.fit(training, "listener_id").collect()}
+    assert set(params) == {0, 1, 2, 3, 4}
+    for listener, p in params.items():
+        x = np.array([r[2:] for r in rows if r[0] == listener])
+        y = np.array([r[1] for r in rows if r[0] == listener])
+        mean, std = x.mean(axis=0), x.std(axis=0)
+        std[std == 0] = 1.0
+        z = (x - mean) / std
+        assert np.allclose(p["mean"], mean, atol=1e-9) and np.allclose(p["std"], std, atol=1e-9)
+        for c in (0, 1):
+            assert abs(p[f"prior_{c}"] - (y == c).mean()) < 1e-12
+            assert np.allclose(p[f"mu_{c}"], z[y == c].mean(axis=0), atol=1e-9)
+            assert np.allclose(p[f"var_{c}"], np.maximum(z[y == c].var(axis=0), listener_models.VARIANCE_FLOOR),
+                               atol=1e-9)
