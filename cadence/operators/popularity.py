@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import track_key
@@ -24,6 +24,8 @@ TITLE = "master_metadata_track_name"
 ARTIST = "master_metadata_album_artist_name"
 KEY = "track_artist"
 COUNT = "track_listen_count"
+# Sort position of a play without a time: after every real time.
+MISSING_TS_ORDER = 2 ** 63 - 1
 
 
 def drop_unnamed_plays(plays: DataFrame) -> DataFrame:
@@ -102,6 +104,12 @@ def least_played(counts: DataFrame, topn: int = 10, by: Sequence[str] = ()) -> D
     return top_n(counts, [F.col(COUNT).asc(), F.col(KEY).asc()], topn, by)
 
 
+def _ts_order(ts: str = "ts") -> Column:
+    # Epoch microseconds with a missing time last: a fixed-width value, so its
+    # minimum is a hash aggregate, unlike the minimum of a struct holding strings.
+    return F.coalesce(F.unix_micros(F.col(ts)), F.lit(MISSING_TS_ORDER))
+
+
 def label_popularity(plays: DataFrame, topn: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Label the ``topn`` most-played keys 1 and the ``topn`` least-played keys 0.
 
@@ -109,10 +117,19 @@ def label_popularity(plays: DataFrame, topn: int = 10, by: Sequence[str] = ()) -
     URI and the key's count.  Rows with a null group value are dropped.  A key
     in both sets is labelled 1, so with ``topn`` or fewer keys every label is 1.
 
-    Both rankings read the same summary aggregate with the same columns, so the
-    plan computes it once and reuses its shuffle for the second ranking; the two
-    selections (at most ``2 * topn`` rows per group) are then merged by key.
+    Overall (no ``by``), the history is counted by a hash aggregation that also
+    keeps each key's earliest time; only the plays of the at most ``2 * topn``
+    selected keys at that earliest time are then read again (a broadcast semi
+    join of parameter-bounded size) to settle the first play's URI and spelling.
+    No aggregation sorts the whole history.
+
+    Per group, one summary aggregate carries count and first play together; both
+    rankings read it with the same columns, so the plan computes it once and
+    reuses its shuffle, and the two selections (at most ``2 * topn`` rows per
+    group) are merged by key.
     """
+    if not by:
+        return _label_overall(plays, topn)
     for group in by:
         plays = plays.where(F.col(group).isNotNull())
     summary = track_summary(plays, by)
@@ -120,3 +137,18 @@ def label_popularity(plays: DataFrame, topn: int = 10, by: Sequence[str] = ()) -
     top = most_played(summary, topn, by).select(*columns, F.lit(1).alias("popularity"))
     bottom = least_played(summary, topn, by).select(*columns, F.lit(0).alias("popularity"))
     return top.unionByName(bottom).groupBy(*columns).agg(F.max("popularity").alias("popularity"))
+
+
+def _label_overall(plays: DataFrame, topn: int) -> DataFrame:
+    keyed = with_track_key(drop_unnamed_plays(plays)).where(F.col(KEY).isNotNull())
+    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias(COUNT), F.min(_ts_order()).alias("_first_ts"))
+    columns = [KEY, COUNT, "_first_ts"]
+    top = most_played(counts, topn).select(*columns, F.lit(1).alias("popularity"))
+    bottom = least_played(counts, topn).select(*columns, F.lit(0).alias("popularity"))
+    labels = top.unionByName(bottom).groupBy(*columns).agg(F.max("popularity").alias("popularity"))
+    # At most 2 * topn rows, so broadcasting them is bounded by the parameter.
+    earliest = keyed.withColumn("_first_ts", _ts_order()).join(
+        F.broadcast(labels.select(KEY, "_first_ts")), [KEY, "_first_ts"], "left_semi")
+    first = track_summary(earliest).select(KEY, TITLE, ARTIST, "track_uri")
+    return (labels.join(F.broadcast(first), KEY)
+            .select(TITLE, ARTIST, "track_uri", KEY, COUNT, "popularity"))

@@ -291,3 +291,44 @@ def test_listen_count_per_play_with_hot_key(spark):
     plays = plays.union(plays_df(spark, [play("orphan", None)]))
     got = {(r.track_artist, r.track_listen_count) for r in popularity.with_listen_count(plays).collect()}
     assert got == {("hot - x", 30), ("cold - x", 1), (None, None)}
+
+
+def _first_play_brute_force(rows):
+    """Earliest play per key: ts (missing last), then URI (missing last), then title."""
+    best = {}
+    for r in rows:
+        key = f"{r['master_metadata_track_name']} - {r['master_metadata_album_artist_name']}"
+        ts, uri = r["ts"], r["track_uri"]
+        order = (ts is None, ts or dt.datetime.min.replace(tzinfo=UTC), uri is None, uri or "",
+                 r["master_metadata_track_name"], r["master_metadata_album_artist_name"])
+        if key not in best or order < best[key][0]:
+            best[key] = (order, r)
+    return {k: (v[1]["track_uri"], v[1]["ts"]) for k, v in best.items()}
+
+
+@pytest.mark.parametrize("topn", [1, 2, 5])
+def test_overall_labels_take_the_first_play_of_each_selected_key(spark, topn):
+    early, late = dt.datetime(2022, 1, 1, tzinfo=UTC), dt.datetime(2023, 6, 1, tzinfo=UTC)
+    rows = [
+        # Several plays share the earliest time; the smallest URI wins, a missing URI loses.
+        play("A", "x", "lib:track:b", early), play("A", "x", "lib:track:a", early),
+        play("A", "x", None, early), play("A", "x", "lib:track:0", late),
+        play("A", "x", "lib:track:0", None),
+        # Every time missing: the first play is the smallest URI among them.
+        play("B", "x", "lib:track:q", None), play("B", "x", "lib:track:p", None),
+        # Repeated identical rows.
+        play("C", "x", "lib:track:c", late), play("C", "x", "lib:track:c", late),
+        play("C", "x", None, early),
+        play("D", "x", "lib:track:d", late),
+    ]
+    got = {r.track_artist: (r.track_uri, r.track_listen_count, r.popularity)
+           for r in popularity.label_popularity(plays_df(spark, rows), topn=topn).collect()}
+    grouped = {r.track_artist: (r.track_uri, r.track_listen_count, r.popularity)
+               for r in popularity.label_popularity(plays_df(spark, rows).withColumn("g", F.lit(1)),
+                                                    topn=topn, by=["g"]).collect()}
+    first = _first_play_brute_force(rows)
+    assert got == grouped
+    for key, (uri, _, _) in got.items():
+        assert uri == first[key][0]
+    assert first["A - x"][0] == "lib:track:a" and first["B - x"][0] == "lib:track:p"
+    assert first["C - x"][0] is None
