@@ -11,7 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.functions import array_mean, first_genre, nested_array_mean, track_id, utc_year
+from cadence.functions import array_mean, nested_array_mean, track_id, utc_year
 from cadence.operators import catalog, charts, evaluation, history, lookups, popularity, split
 from cadence.schemas import CATALOG_ITEMS, PLAYS, TRACK_ANALYSIS
 from cadence.sources import read_csv_table, read_history_files, write_csv_table
