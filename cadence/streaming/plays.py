@@ -10,9 +10,12 @@ batch and neither loses nor repeats a row.
 * Running counts are streaming aggregations whose state lives in the state
   store (RocksDB is recommended for large key sets, see
   :data:`cadence.session.RECOMMENDED_CONF`).  Each batch's *changed* counts are
-  written with ``foreachBatch`` into a folder named after the batch id, which
-  a replayed batch simply overwrites with the same rows; the current counts are
-  the largest count per key over all batch folders (counts only grow).
+  written with ``foreachBatch`` into ``changes/batch_id=N``, which a replayed
+  batch simply overwrites with the same rows.  Every ``compact_every`` batches
+  the latest snapshot and the newer change folders are merged into
+  ``snapshots/upto=N``, so reading the current counts (the largest count per
+  key, since counts only grow) touches one snapshot and at most
+  ``compact_every`` change folders however long the stream has run.
 * Deduplication keeps every seen play key in state, because copies may be
   resent arbitrarily late; a watermark would bound the state but drop late
   copies, which the job must not do.
@@ -81,24 +84,75 @@ def enrich_stream(plays: DataFrame, genres: DataFrame, features: DataFrame, outp
     return _finish(query) if once else query
 
 
-def _write_changed_counts(output_dir: str):
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Sorted N of the ``prefix=N`` sub-folders of ``folder`` on any Hadoop file system."""
+    path, fs = _file_system(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{prefix}="))
+
+
+def _written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its success marker exists)."""
+    path, fs = _file_system(spark, f"{folder}/_SUCCESS")
+    return bool(fs.exists(path))
+
+
+def _merged_counts(spark: SparkSession, output_dir: str, keys: list[str],
+                   through: int | None = None) -> DataFrame:
+    """Largest count per key over the latest snapshot and the change folders after it.
+
+    With ``through``, only snapshots before that batch and changes up to it are used.
+    """
+    changes, snapshots = f"{output_dir}/changes", f"{output_dir}/snapshots"
+    earlier = [n for n in _numbered(spark, snapshots, "upto") if through is None or n < through]
+    upto = next((n for n in reversed(earlier) if _written(spark, f"{snapshots}/upto={n}")), -1)
+    ids = [n for n in _numbered(spark, changes, "batch_id")
+           if n > upto and (through is None or n <= through)]
+    parts = []
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{snapshots}/upto={upto}"))
+    if ids:
+        parts.append(spark.read.option("basePath", changes)
+                     .parquet(*[f"{changes}/batch_id={n}" for n in ids]).drop("batch_id"))
+    if not parts:
+        raise FileNotFoundError(f"no counts have been written under {output_dir}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys).agg(F.max("plays").alias("plays"))
+
+
+def _write_changed_counts(output_dir: str, keys: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output_dir}/changes/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            merged = _merged_counts(batch.sparkSession, output_dir, keys, through=batch_id)
+            merged.write.mode("overwrite").parquet(f"{output_dir}/snapshots/upto={batch_id}")
     return write
 
 
 def running_counts(plays: DataFrame, keys: list[str], output_dir: str, checkpoint_dir: str,
-                   once: bool = True) -> StreamingQuery:
-    """Keep per-key play counts in state; write each batch's changed counts."""
+                   once: bool = True, compact_every: int = 100) -> StreamingQuery:
+    """Keep per-key play counts in state; write each batch's changed counts.
+
+    Every ``compact_every`` batches the counts so far are compacted into one
+    snapshot (0 turns compaction off).
+    """
     counts = plays.groupBy(*keys).agg(F.count(F.lit(1)).alias("plays"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_write_changed_counts(output_dir))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        _write_changed_counts(output_dir, keys, compact_every))
     query = _start(writer, checkpoint_dir, once).start()
     return _finish(query) if once else query
 
 
 def current_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """The current count per key from the changed-count folders (largest wins)."""
-    return spark.read.parquet(output_dir).groupBy(*keys).agg(F.max("plays").alias("plays"))
+    """The current count per key: the latest snapshot merged with the changes after it."""
+    return _merged_counts(spark, output_dir, keys)
 
 
 def keyed_plays(plays: DataFrame) -> DataFrame:
@@ -108,15 +162,16 @@ def keyed_plays(plays: DataFrame) -> DataFrame:
 
 
 def track_counts(plays: DataFrame, output_dir: str, checkpoint_dir: str,
-                 once: bool = True) -> StreamingQuery:
+                 once: bool = True, compact_every: int = 100) -> StreamingQuery:
     """Running play counts per track key."""
-    return running_counts(keyed_plays(plays), [KEY], output_dir, checkpoint_dir, once)
+    return running_counts(keyed_plays(plays), [KEY], output_dir, checkpoint_dir, once, compact_every)
 
 
 def listener_track_counts(plays: DataFrame, output_dir: str, checkpoint_dir: str,
-                          once: bool = True) -> StreamingQuery:
+                          once: bool = True, compact_every: int = 100) -> StreamingQuery:
     """Running play counts per (listener, track key)."""
-    return running_counts(keyed_plays(plays), ["listener_id", KEY], output_dir, checkpoint_dir, once)
+    return running_counts(keyed_plays(plays), ["listener_id", KEY], output_dir, checkpoint_dir, once,
+                          compact_every)
 
 
 def top_tracks_from_counts(counts: DataFrame, topn: int = 10) -> DataFrame:

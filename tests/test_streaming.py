@@ -111,3 +111,20 @@ def test_dedupe_drops_copies_resent_after_a_restart(spark, data_root, landing):
     got = spark.read.parquet(out)
     keys = got.select(*streams.PLAY_IDENTITY)
     assert keys.count() == keys.distinct().count() == named.select(*streams.PLAY_IDENTITY).distinct().count()
+
+
+@pytest.mark.parametrize("compact_every", [2, 3])
+def test_running_counts_compact_into_snapshots(spark, data_root, landing, compact_every):
+    plays, parts = _split_plays(spark, data_root)
+    out, ck = f"{landing}/counts", f"{landing}/ck"
+    for i in range(0, len(parts), 2):
+        _land(spark, plays, landing, parts[i:i + 2])
+        streams.track_counts(streams.read_play_stream(spark, f"{landing}/in", max_files_per_trigger=1),
+                             out, ck, compact_every=compact_every)
+    # Four one-file batches: snapshots after every compact_every batches, later changes on top.
+    snapshots = sorted(os.listdir(f"{out}/snapshots"))
+    assert snapshots == [f"upto={n}" for n in range(compact_every - 1, 4, compact_every)]
+    got = streams.current_counts(spark, out, [popularity.KEY]).withColumnRenamed(
+        "plays", popularity.COUNT)
+    expected = popularity.play_counts(plays)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
