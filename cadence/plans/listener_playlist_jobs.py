@@ -63,8 +63,10 @@ def playlists(plays: DataFrame, genres: DataFrame, items: DataFrame, features: D
     artist name or track id), best read from written tables.
     """
     # Both derived tables are small (at most 2 * topn rows, then one row per
-    # listener) and each is read several times: checkpointing them to the shared
-    # checkpoint folder cuts the lineage, so the history is scanned and ranked once.
+    # listener).  The parameters are read twice (draws and scoring); the training
+    # rows once, but checkpointing them lets the fit start from a plain table
+    # rather than the ranking plan, which measured faster.  Both go to the shared
+    # checkpoint folder, so the history is scanned and ranked once.
     shared_dir(plays.sparkSession)
     training = listener_training(plays, features, means, topn).checkpoint(eager=True)
     params = listener_models.fit(training, "listener_id").checkpoint(eager=True)
