@@ -36,12 +36,25 @@ def test_large_per_group_limit_still_limits_before_the_shuffle(spark):
     assert ranked.count() == 3003
 
 
-def test_labelling_reads_the_history_once(spark, data_root):
+def test_overall_labelling_counts_by_hash_and_rereads_only_selected_keys(spark, data_root):
     plays = spark.read.parquet(f"{data_root}/sf0.01/plays.parquet")
     df = popularity.label_popularity(plays, 250)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
+    # Both rankings share one counting shuffle, whose aggregate keeps the earliest time
+    # as a fixed-width value; the second read is a broadcast semi join to the selection.
     assert final.count("ReusedExchange") >= 1
+    assert "min(coalesce(unix_micros(ts" in final
+    assert "LeftSemi" in final and "BroadcastHashJoin" in final
+
+
+def test_per_group_labelling_reads_the_history_once(spark, data_root):
+    plays = spark.read.parquet(f"{data_root}/sf0.01/plays.parquet")
+    df = popularity.label_popularity(plays, 10, by=["listener_id"])
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert final.count("ReusedExchange") >= 1
+    assert "LeftSemi" not in final
 
 
 def test_no_python_in_relational_jobs(spark, data_root):
