@@ -34,14 +34,16 @@ def plays_by_year(plays: DataFrame) -> DataFrame:
 
 
 def load_history(spark: SparkSession, paths: str | Sequence[str], file_format: str = "json",
-                 by_year: bool = False, columns: Sequence[str] | None = CLEAN_PLAY_COLUMNS) -> DataFrame:
+                 by_year: bool = False, columns: Sequence[str] | None = CLEAN_PLAY_COLUMNS,
+                 **export) -> DataFrame:
     """Read export files and return the clean plays, optionally with their UTC ``year``.
 
     All files form one table (a year spread over several files is one group).
     With ``by_year`` plays without a timestamp are dropped, since they have no
-    year.  ``columns=None`` keeps every input field.
+    year.  ``columns=None`` keeps every input field.  ``export`` describes the files
+    (``field_names``, ``listener_id``), see :func:`cadence.sources.read_history_files`.
     """
-    plays = read_history_files(spark, paths, file_format)
+    plays = read_history_files(spark, paths, file_format, **export)
     clean = plays_by_year(plays) if by_year else drop_unnamed_plays(plays)
     if columns is not None:
         clean = clean.select(*columns, *(["year"] if by_year else []))
@@ -53,8 +55,9 @@ def validate_history(plays: DataFrame) -> DataFrame:
 
     Repeats are counted as rows minus distinct rows within the file (all
     columns compared, nulls equal).  Two aggregations: the first groups
-    identical rows (with map-side combining, so a file full of copies shrinks
-    before the shuffle), the second sums per file.
+    identical rows by file and a 128-bit digest, so whole rows never cross the
+    network, the second sums per file.  Hashes skip nulls, so the digest also
+    covers which columns are null.
     """
     named = F.col(TITLE).isNotNull()
     flags = {
@@ -63,11 +66,14 @@ def validate_history(plays: DataFrame) -> DataFrame:
         "no_uri": named & F.col("track_uri").isNull(),
         "no_ts": F.col("ts").isNull(),
     }
-    copies = plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("copies"))
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in plays.columns])
+    digest = [F.xxhash64(F.lit(half), nulls, *columns).alias(f"digest_{half}")
+              for half, columns in enumerate([plays.columns, plays.columns[::-1]])]
+    copies = plays.groupBy("source_file", *digest).agg(
+        F.count(F.lit(1)).alias("copies"), *[F.max(flag).alias(name) for name, flag in flags.items()])
     per_file = copies.groupBy("source_file").agg(
         F.sum("copies").alias("rows"),
-        *[F.sum(F.when(flag, F.col("copies")).otherwise(F.lit(0))).alias(name)
-          for name, flag in flags.items()],
+        *[F.sum(F.when(F.col(name), F.col("copies")).otherwise(F.lit(0))).alias(name) for name in flags],
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"))
     return per_file.select("source_file", *[F.col(c).cast("long").alias(c) for c in
                                             ["rows", *flags, "repeated_rows"]])
