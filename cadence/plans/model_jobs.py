@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import track_id
 from cadence.operators import catalog, evaluation, model, split
-from cadence.plans import catalog_jobs, lookup_jobs
+from cadence.plans import catalog_jobs, lookup_jobs, written
 from cadence.schemas import MODEL_FEATURES
 from cadence.session import run_dir
 
@@ -21,7 +21,7 @@ KEY = "track_artist"
 TRAIN_SIZE = 0.82
 SEED = 42
 
-_FITTED: dict[tuple[str, str], tuple[PipelineModel, DataFrame]] = {}
+_FITTED: dict[tuple[str, str], tuple[tuple, PipelineModel, DataFrame]] = {}
 
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,13 +43,15 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """The fitted ensemble and the split training table (fit once per session and folder)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _FITTED:
+    """The fitted ensemble and the split training table, fit once per session and input state."""
+    key, state = (spark.sparkContext.applicationId, tables_dir), written.input_state(spark, tables_dir)
+    if key not in _FITTED or _FITTED[key][0] != state:
+        if key in _FITTED:
+            _FITTED[key][2].unpersist()
         rows = split_rows(spark, tables_dir).cache()
         fitted_model = model.fit_ensemble(rows, MODEL_FEATURES, "popularity", "is_train", order_by=KEY)
-        _FITTED[key] = (fitted_model, rows)
-    return _FITTED[key]
+        _FITTED[key] = state, fitted_model, rows
+    return _FITTED[key][1:]
 
 
 def held_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,16 +113,17 @@ def score_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_playlist(spark: SparkSession, tables_dir: str, num_songs: int = 10,
                    genre: str = catalog_jobs.PLAYLIST_GENRE, seed: int = SEED,
-                   n_draws: int | None = None) -> DataFrame:
+                   n_draws: int | None = None, **filters) -> DataFrame:
     """Up to ``num_songs`` distinct tracks of a genre that the ensemble predicts are liked.
 
     ``n_draws=None`` scores the whole genre-filtered catalogue; a number scores
     only the tracks found by that many seeded wildcard draws (``sample_catalog``).
+    ``filters`` narrow the catalogue further (``tag_hipster``, ``tag_new``, ``market``, ...).
     """
     fitted_model, _ = fitted(spark, tables_dir)
-    pool = catalog_jobs.genre_candidates(spark, tables_dir, genre)
+    pool = catalog_jobs.genre_candidates(spark, tables_dir, genre, **filters)
     if n_draws is not None:
-        sampled = catalog_jobs.sample_catalog(spark, tables_dir, n_draws, seed, genre)
+        sampled = catalog_jobs.sample_catalog(spark, tables_dir, n_draws, seed, genre, **filters)
         pool = pool.join(sampled.select(track_id("uri").alias("uri")).distinct(), "uri", "left_semi")
     scored = model.score(fitted_model, pool, keep=["track", "artist", "uri"])
     return catalog.pick_playlist(evaluation.keep_liked(scored), num_songs, seed)
