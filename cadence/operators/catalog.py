@@ -148,9 +148,7 @@ def pick_at_offset(items: DataFrame, draws: DataFrame, max_offset: int | None =
     if max_offset is None:
         max_offset = draws.agg(F.max("offset")).first()[0] or 0
     ranked = ranked_matches(items, max_offset)
-    # The number of draws is a caller's parameter, not a property of the data,
-    # so broadcasting them is bounded.
-    picks = F.broadcast(draws.withColumn("match_rank", F.col("offset") + 1))
+    picks = draws.withColumn("match_rank", F.col("offset") + 1)
     return ranked.join(picks, ["pattern", "item_type", "match_rank"], "inner")
 
 

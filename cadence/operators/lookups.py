@@ -132,11 +132,11 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 
 def training_table(labelled: DataFrame, artist_hits: DataFrame, track_features: DataFrame,
-                   track_analysis: DataFrame, bounded: bool = True) -> DataFrame:
+                   track_analysis: DataFrame, bounded: bool = False) -> DataFrame:
     """Labelled tracks with genre, audio features and analysis means; complete rows only.
 
     The lookups are narrowed to the labelled artists and track ids first
-    (``bounded``: the labelled set is at most twice the labelling parameter).
+    (``bounded``: the labelled set has a small fixed size and may be broadcast).
     """
     ids = labelled.select(track_id("track_uri").alias("track_id"))
     hits = only_keys(artist_hits, "query", labelled, ARTIST, bounded)

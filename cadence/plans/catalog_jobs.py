@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +39,17 @@ def pick_at_offset(spark: SparkSession, tables_dir: str, n: int = DRAWS, seed: i
 
 
 def sample_catalog(spark: SparkSession, tables_dir: str, n: int = DRAWS, seed: int = SEED,
-                   genre: str = PLAYLIST_GENRE) -> DataFrame:
-    """Random catalogue items of one genre: draws, filters, pattern match and offset pick."""
-    draws = catalog.random_draws(spark, n, seed, types=["track"], offset_min=0, offset_max=20)
-    filtered = catalog.filter_catalog(tables.catalog_items(spark, tables_dir), types=["track"],
-                                      genre=genre)
-    picked = catalog.pick_at_offset(filtered, draws, max_offset=20)
+                   genre: str | None = PLAYLIST_GENRE, types: Sequence[str] = ("track",),
+                   offset_min: int = 0, offset_max: int = 20, **filters) -> DataFrame:
+    """Random catalogue items of one genre: draws, filters, pattern match and offset pick.
+
+    Each draw picks one of the item ``types`` (track, album, artist) and an offset within
+    the range; ``filters`` are those of :func:`cadence.operators.catalog.filter_catalog`.
+    """
+    draws = catalog.random_draws(spark, n, seed, types, offset_min, offset_max)
+    filtered = catalog.filter_catalog(tables.catalog_items(spark, tables_dir), types=types,
+                                      genre=genre, **filters)
+    picked = catalog.pick_at_offset(filtered, draws, max_offset=offset_max)
     return picked.select("draw_id", "uri", "item_type", "name")
 
 
@@ -59,16 +66,24 @@ def candidate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidates(spark, tables_dir)
 
 
-def genre_candidates(spark: SparkSession, tables_dir: str, genre: str = PLAYLIST_GENRE) -> DataFrame:
-    """Candidates whose catalogue item passes the genre filter."""
-    filtered = catalog.filter_catalog(tables.catalog_items(spark, tables_dir), types=["track"],
-                                      genre=genre).select(track_id("uri").alias("uri"))
-    return candidates(spark, tables_dir).join(filtered, "uri", "left_semi")
+def genre_candidates(spark: SparkSession, tables_dir: str, genre: str | None = PLAYLIST_GENRE,
+                     **filters) -> DataFrame:
+    """Candidates whose catalogue item passes the filters.
+
+    The lookups are narrowed to those tracks before their arrays are reduced.
+    """
+    items = catalog.filter_catalog(tables.catalog_items(spark, tables_dir), types=["track"],
+                                   genre=genre, **filters)
+    ids = items.select(track_id("uri").alias("track_id"))
+    narrowed = lambda lookup: lookups.only_keys(lookup, "track_id", ids, "track_id")
+    feats = lookups.current_audio_features(narrowed(tables.track_features(spark, tables_dir)))
+    means = lookups.analysis_means(narrowed(tables.track_analysis(spark, tables_dir)))
+    return catalog.candidate_tracks(items, feats, means)
 
 
 def rule_playlist(spark: SparkSession, tables_dir: str, num_songs: int = NUM_SONGS,
-                  genre: str = PLAYLIST_GENRE, seed: int = SEED) -> DataFrame:
+                  genre: str | None = PLAYLIST_GENRE, seed: int = SEED, **filters) -> DataFrame:
     """The playlist job with a fixed rule (energetic and danceable) as the scorer."""
-    pool = genre_candidates(spark, tables_dir, genre)
+    pool = genre_candidates(spark, tables_dir, genre, **filters)
     liked = pool.where((F.col("energy") > 0.5) & (F.col("danceability") > 0.5))
     return catalog.pick_playlist(liked, num_songs, seed)
