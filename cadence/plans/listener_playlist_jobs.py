@@ -2,14 +2,12 @@
 
 Per listener: label the listener's own most- and least-played tracks, attach
 audio features, fit the listener's own two-member ensemble
-(:mod:`cadence.operators.listener_models`), draw catalogue candidates of the
-listener's favourite genre with seeded wildcard searches, score them, and keep
-up to ``num_songs`` distinct liked tracks.
-
-Every per-listener quantity is bounded by a parameter (``topn`` labelled
-tracks per side, ``n_draws`` candidates), so no group grows with the data, and
-the catalogue side is reduced to at most 78 x (max offset + 1) ranked matches
-per genre before it meets the draws.
+(:mod:`cadence.operators.listener_models`), score tracks of the listener's
+favourite genre, and keep up to ``num_songs`` distinct liked tracks.
+
+The tracks of a genre stand on shelves of about ``PER_SHELF`` tracks, drawn by
+hash, so that any track can be recommended.  A listener starts at a shelf of
+their own; only those still short of songs go on to further shelves.
 """
 
 from __future__ import annotations
@@ -18,21 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import md5_hex, track_id
-from cadence.operators import catalog, listener_models, listening, lookups
+from cadence.operators import catalog, listener_models, listening
 from cadence.operators import popularity as pop
 from cadence.operators.ranking import top_n
-from cadence.plans import lookup_jobs, tables
+from cadence.plans import lookup_jobs, tables, written
 from cadence.schemas import MODEL_FEATURES
 from cadence.session import shared_dir
 
-MAX_OFFSET = 20
+#: Tracks of a genre that a listener scores at a time.
+PER_SHELF = 200
 
 
-def listener_training(plays: DataFrame, features: DataFrame, means: DataFrame,
-                      topn: int = 10) -> DataFrame:
+def listener_training(plays: DataFrame, audio: DataFrame, topn: int = 10) -> DataFrame:
     """Each listener's labelled tracks with the twelve model features, complete rows only."""
     labelled = pop.label_popularity(plays, topn, by=["listener_id"])
-    audio = lookups.audio_columns(features, means)
     with_audio = labelled.withColumn("track_id", track_id("track_uri")).join(audio, "track_id", "inner")
     cond = F.lit(True)
     for f in MODEL_FEATURES:
@@ -47,52 +44,59 @@ def favourite_genres(plays: DataFrame, genres: DataFrame) -> DataFrame:
     return best.select("listener_id", "genre")
 
 
-def listener_draws(listeners: DataFrame, n_draws: int, seed: int) -> DataFrame:
-    """``n_draws`` seeded search draws per listener (track searches, offsets 0 to 20)."""
-    numbered = listeners.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_draws - 1))).alias("draw_no"))
-    row_id = F.concat(F.col("listener_id").cast("string"), F.lit(":"), F.col("draw_no").cast("string"))
-    return numbered.select("*", *catalog.draw_columns(row_id, seed, ["track"], 0, MAX_OFFSET))
+def shelves(candidates: DataFrame, per_shelf: int = PER_SHELF) -> DataFrame:
+    """Candidate tracks with a genre, each with its ``shelf`` and the genre's number of shelves."""
+    tracks = candidates.where(F.col("genre").isNotNull())
+    sizes = tracks.groupBy("genre").agg(F.ceil(F.count(F.lit(1)) / per_shelf).alias("n_shelves"))
+    return tracks.join(sizes, "genre").withColumn("shelf", F.pmod(F.xxhash64("uri"), F.col("n_shelves")))
+
+
+def browse(listeners: DataFrame, stock: DataFrame, first: int, last: int, seed: int) -> DataFrame:
+    """The tracks on each listener's shelves number ``first`` to ``last - 1``, counted from their own start."""
+    sizes = stock.select("genre", "n_shelves").distinct()
+    steps = F.sequence(F.lit(first).cast("long"), F.least(F.lit(last), F.col("n_shelves")) - 1)
+    start = F.pmod(F.xxhash64(F.lit(seed), "listener_id"), F.col("n_shelves"))
+    visits = listeners.join(sizes, "genre").where(F.col("n_shelves") > first).select(
+        "listener_id", "genre",
+        F.explode(F.transform(steps, lambda step: F.pmod(start + step, F.col("n_shelves")))).alias("shelf"))
+    return visits.join(stock.drop("n_shelves"), ["genre", "shelf"])
 
 
-def playlists(plays: DataFrame, genres: DataFrame, items: DataFrame, features: DataFrame,
-              means: DataFrame, topn: int = 10, n_draws: int = 200, num_songs: int = 10,
-              seed: int = 42) -> DataFrame:
+def playlists(plays: DataFrame, genres: DataFrame, audio: DataFrame, stock: DataFrame, topn: int = 10,
+              num_songs: int = 10, seed: int = 42, shelves_at_most: int = 5) -> DataFrame:
     """Up to ``num_songs`` liked tracks per listener from their own model and favourite genre.
 
-    ``genres``, ``features`` and ``means`` are the reduced lookups (one row per
-    artist name or track id), best read from written tables.
+    ``genres`` (per artist name), ``audio`` (per track id) and ``stock`` (from
+    :func:`shelves`) are best read from written tables: joins then shuffle both
+    sides, and adaptive execution can split a popular track or shelf.  A listener
+    visits one shelf, and up to ``shelves_at_most`` if it holds too few liked tracks.
     """
-    # Both derived tables are small (at most 2 * topn rows, then one row per
-    # listener).  The parameters are read twice (draws and scoring); the training
-    # rows once, but checkpointing them lets the fit start from a plain table
-    # rather than the ranking plan, which measured faster.  Both go to the shared
-    # checkpoint folder, so the history is scanned and ranked once.
+    # Checkpoints in the shared folder: the history is scanned and ranked once,
+    # although the parameters and the listeners' genres are read several times.
     shared_dir(plays.sparkSession)
-    training = listener_training(plays, features, means, topn).checkpoint(eager=True)
+    training = listener_training(plays, audio, topn).checkpoint(eager=True)
     params = listener_models.fit(training, "listener_id").checkpoint(eager=True)
-    chosen = favourite_genres(plays, genres).join(params.select("listener_id"), "listener_id")
-    draws = listener_draws(chosen, n_draws, seed)
-    tracks = items.where((F.col("item_type") == "track") & F.col("genre").isNotNull())
-    ranked = catalog.ranked_matches(tracks, MAX_OFFSET, by=["genre"]).select(
-        "genre", "pattern", "item_type", "match_rank", track_id("uri").alias("uri"))
-    picks = (draws.withColumn("match_rank", F.col("offset") + 1)
-             .join(ranked, ["genre", "pattern", "item_type", "match_rank"], "inner")
-             .select("listener_id", "genre", "uri").distinct())
-    pool = catalog.candidate_tracks(items, features, means).drop("genre")
-    candidates = picks.join(pool, "uri", "inner")
-    scored = listener_models.score(params, candidates, "listener_id")
-    liked = scored.where(F.col("prediction") == 1).select(
-        "listener_id", "track", "artist", "uri", "genre", "probability")
+    chosen = favourite_genres(plays, genres).join(params.select("listener_id"), "listener_id").checkpoint(eager=True)
+
+    def liked(listeners: DataFrame, first: int, last: int) -> DataFrame:
+        scored = listener_models.score(params, browse(listeners, stock, first, last, seed), "listener_id")
+        return scored.where(F.col("prediction") == 1).select(
+            "listener_id", "track", "artist", "uri", "genre", "probability")
+
+    near = liked(chosen, 0, 1).checkpoint(eager=True)
+    served = near.groupBy("listener_id").count().where(F.col("count") >= num_songs)
+    further = liked(chosen.join(served, "listener_id", "left_anti"), 1, shelves_at_most)
     order = [md5_hex(seed, F.concat(F.col("listener_id").cast("string"), F.lit(":"), F.col("uri"))).asc(),
              F.col("uri").asc()]
-    return top_n(liked, order, num_songs, by=["listener_id"]).select(
+    return top_n(near.union(further), order, num_songs, by=["listener_id"]).select(
         "listener_id", "rank", "track", "artist", "uri", "genre", "probability")
 
 
-def playlists_per_listener(spark: SparkSession, tables_dir: str, topn: int = 10, n_draws: int = 200,
-                           num_songs: int = 10, seed: int = 42) -> DataFrame:
+def playlists_per_listener(spark: SparkSession, tables_dir: str, topn: int = 10, num_songs: int = 10,
+                           seed: int = 42) -> DataFrame:
     """Label, train and build a playlist for every listener, in one job."""
-    means = lookups.analysis_means(tables.track_analysis(spark, tables_dir))
+    stock = written.once(spark, tables_dir, "playlist_shelves", lambda: shelves(catalog.candidate_tracks(
+        tables.catalog_items(spark, tables_dir), lookup_jobs.reduced_features(spark, tables_dir),
+        lookup_jobs.reduced_means(spark, tables_dir))))
     return playlists(tables.plays(spark, tables_dir), lookup_jobs.reduced_genres(spark, tables_dir),
-                     tables.catalog_items(spark, tables_dir), lookup_jobs.reduced_features(spark, tables_dir),
-                     means, topn, n_draws, num_songs, seed)
+                     lookup_jobs.reduced_audio(spark, tables_dir), stock, topn, num_songs, seed)

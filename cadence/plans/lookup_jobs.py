@@ -50,6 +50,17 @@ def reduced_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                         lambda: lookups.current_audio_features(tables.track_features(spark, tables_dir)))
 
 
+def reduced_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis means per track id, written once per session."""
+    return written.once(spark, tables_dir, "analysis_means", lambda: analysis_means(spark, tables_dir))
+
+
+def reduced_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature fields and analysis means of tracks that have both, written once per session."""
+    return written.once(spark, tables_dir, "track_audio", lambda: lookups.audio_columns(
+        reduced_features(spark, tables_dir), reduced_means(spark, tables_dir)))
+
+
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled tracks (at most 500 rows), written once per session."""
     return written.once(spark, tables_dir, "labelled_tracks",
@@ -121,7 +132,8 @@ def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _training(spark: SparkSession, tables_dir: str, labelled: DataFrame) -> DataFrame:
     return lookups.training_table(labelled, tables.artist_hits(spark, tables_dir),
                                   tables.track_features(spark, tables_dir),
-                                  tables.track_analysis(spark, tables_dir)).select(*TRAINING_COLUMNS)
+                                  tables.track_analysis(spark, tables_dir),
+                                  bounded=True).select(*TRAINING_COLUMNS)
 
 
 def written_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
