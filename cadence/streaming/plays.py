@@ -19,8 +19,8 @@ batch and neither loses nor repeats a row.
 * Deduplication keeps every seen play key in state, because copies may be
   resent arbitrarily late; a watermark would bound the state but drop late
   copies, which the job must not do.
-* Daily counts use an event-time watermark: a day closes once the stream has
-  seen plays ``lateness`` past its end, and plays for a closed day are dropped.
+* Daily counts are running counts too.  A play is late if it was logged after its
+  day had closed, whatever else the stream has seen.
 """
 
 from __future__ import annotations
@@ -189,18 +189,15 @@ def dedupe(plays: DataFrame, output_dir: str, checkpoint_dir: str, once: bool =
     return _finish(query) if once else query
 
 
-def daily_plays(plays: DataFrame, output_dir: str, checkpoint_dir: str, lateness: str = "2 days",
-                once: bool = True) -> StreamingQuery:
-    """Per listener and UTC day, plays counted once the day closes (``lateness`` after it ends).
+def daily_plays(plays: DataFrame, output_dir: str, checkpoint_dir: str, lateness_days: int = 2,
+                once: bool = True, compact_every: int = 100) -> StreamingQuery:
+    """Running counts of plays per listener and UTC day.
 
-    Plays arriving after their day has closed are dropped by the watermark.
+    A day closes ``lateness_days`` after it ends.  Each play is judged by its own log
+    time: one logged after its day closed is dropped, so neither the order of the files
+    nor other listeners' plays matter.  Plays without a log time count.
     """
-    named = plays.where(F.col(TITLE).isNotNull() & F.col("ts").isNotNull())
-    daily = (named.withWatermark("ts", lateness)
-             .groupBy("listener_id", F.window("ts", "1 day").alias("day_window"))
-             .agg(F.count(F.lit(1)).alias("plays"))
-             .select("listener_id", utc_date(F.col("day_window.start")).alias("day"),
-                     F.col("day_window.start").alias("day_start"), "plays"))
-    query = _start(daily.writeStream.format("parquet").outputMode("append"), checkpoint_dir, once
-                   ).start(output_dir)
-    return _finish(query) if once else query
+    named = plays.where(F.col(TITLE).isNotNull() & F.col("ts").isNotNull()).withColumn("day", utc_date("ts"))
+    logged_on = F.coalesce(utc_date("logged_at"), F.col("day"))
+    in_time = named.where(F.date_diff(logged_on, "day") <= lateness_days)
+    return running_counts(in_time, ["listener_id", "day"], output_dir, checkpoint_dir, once, compact_every)

@@ -78,23 +78,40 @@ def test_dedupe_keeps_one_row_per_play(spark, data_root):
         assert r.master_metadata_album_artist_name in artists[key]
 
 
-def test_daily_plays_close_days_after_lateness(spark, data_root):
+IN_TIME = """SELECT listener_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, count(*) FROM plays
+    WHERE master_metadata_track_name IS NOT NULL AND ts IS NOT NULL
+      AND coalesce(CAST(make_timestamp(epoch_us(logged_at)) AS DATE), CAST(make_timestamp(epoch_us(ts)) AS DATE))
+          - CAST(make_timestamp(epoch_us(ts)) AS DATE) <= 2
+    GROUP BY 1, 2"""
+
+
+def _rows(df):
+    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
+
+
+def test_daily_plays_drop_only_plays_logged_after_their_day_closed(spark, data_root):
     tables_dir = f"{data_root}/odd"
-    got = stream_jobs.stream_daily_plays(spark, tables_dir, lateness="2 days")
-    _, rows = duckdb_rows(tables_dir, """
-        SELECT listener_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, count(*) FROM plays
-        WHERE master_metadata_track_name IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2""")
-    exact = {(r[0], r[1]): r[2] for r in rows}
-    last_day = max(d for _, d in exact)
-    result = {(r.listener_id, r.day): r.plays for r in got.collect()}
-    # One batch holds all plays, so no play is late; every day closed by the
-    # watermark (ending two days before the latest play) is emitted exactly.
-    assert result
-    for key, plays in result.items():
-        assert exact[key] == plays
-    for (listener, day), plays in exact.items():
-        if (last_day - day).days >= 3:
-            assert result[(listener, day)] == plays
+    got = _rows(stream_jobs.stream_daily_plays(spark, tables_dir))
+    _, expected = duckdb_rows(tables_dir, IN_TIME)
+    assert got == sorted((tuple(normalize(v) for v in r) for r in expected), key=repr)
+    _, every = duckdb_rows(tables_dir, IN_TIME.replace("<= 2", "< 100000"))
+    assert sum(r[2] for r in got) < sum(r[2] for r in every)  # some plays are late
+
+
+@pytest.mark.parametrize("name", ["ingest_history", "enrich_plays", "play_counts", "dedupe_plays",
+                                  "daily_plays", "top_tracks_per_listener"])
+def test_streams_read_a_folder_of_part_files_in_several_batches(spark, data_root, scratch_dir, name):
+    source = f"{data_root}/odd"
+    plays = spark.read.schema(PLAYS).parquet(f"{source}/plays.parquet")
+    # One listener's plays lie in one part file, so the files differ in their latest day.
+    plays.repartition(5, "listener_id").write.parquet(f"{scratch_dir}/plays.parquet")
+    for table in ("artist_hits", "track_features"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{scratch_dir}/{table}.parquet")
+    job = getattr(stream_jobs, f"stream_{name}")
+    one, several = job(spark, source), job(spark, scratch_dir, files_per_batch=1)
+    if name == "dedupe_plays":  # any copy's artist may stay
+        one, several = one.select(*streams.PLAY_IDENTITY), several.select(*streams.PLAY_IDENTITY)
+    assert _rows(one) == _rows(several)
 
 
 def test_dedupe_drops_copies_resent_after_a_restart(spark, data_root, landing):
