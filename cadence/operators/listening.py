@@ -10,7 +10,7 @@ small and splits hot partitions otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import track_id, track_key, utc_month, utc_year
@@ -40,23 +40,29 @@ def genre_mix_by_listener(plays: DataFrame, genres: DataFrame) -> DataFrame:
     The share's denominator is a window over the already aggregated rows, so a
     listener's partition holds one row per genre, not their plays.
     """
-    tagged = with_genre(drop_unnamed_plays(plays), genres)
-    counts = tagged.groupBy("listener_id", "genre").agg(F.count(F.lit(1)).alias("plays"))
+    by_artist = drop_unnamed_plays(plays).groupBy("listener_id", ARTIST).agg(F.count(F.lit(1)).alias("plays"))
+    counts = with_genre(by_artist, genres).groupBy("listener_id", "genre").agg(F.sum("plays").alias("plays"))
     total = F.sum("plays").over(Window.partitionBy("listener_id"))
     return counts.withColumn("share", F.col("plays") / total)
 
 
-def with_current_audio(plays: DataFrame, features: DataFrame) -> DataFrame:
-    """Plays whose track id has a current, non-null feature record, with its fields."""
+def audio_profile(plays: DataFrame, features: DataFrame, by: list[str]) -> DataFrame:
+    """Counted plays and mean audio fields per group; each play weighs once.
+
+    Plays are counted per group and track before the lookup is joined, so the join
+    carries one row per track of a group.  A null field leaves its plays out of the mean.
+    """
+    per_track = plays.groupBy(*by, track_id("track_uri").alias("track_id")).agg(
+        F.count(F.lit(1)).alias("plays"))
     audio = features.where(F.col("has_features")).select("track_id", *PROFILE_AUDIO_FIELDS)
-    return plays.withColumn("track_id", track_id("track_uri")).join(audio, "track_id", "inner")
 
+    def mean(field: str) -> Column:
+        weight = F.sum(F.when(F.col(field).isNotNull(), F.col("plays")))
+        return F.try_divide(F.sum(F.col(field) * F.col("plays")), weight).alias(field)
 
-def audio_profile(plays: DataFrame, features: DataFrame, by: list[str]) -> DataFrame:
-    """Counted plays and mean audio fields per group; each play weighs once."""
-    counted = with_current_audio(plays, features)
-    return counted.groupBy(*by).agg(F.count(F.lit(1)).alias("plays"),
-                                    *[F.avg(f).alias(f) for f in PROFILE_AUDIO_FIELDS])
+    return (per_track.join(audio, "track_id", "inner").groupBy(*by)
+            .agg(F.sum("plays").alias("total"), *map(mean, PROFILE_AUDIO_FIELDS))
+            .select(*by, F.col("total").alias("plays"), *PROFILE_AUDIO_FIELDS))
 
 
 def listener_audio_profile(plays: DataFrame, features: DataFrame) -> DataFrame:
@@ -143,9 +149,9 @@ def track_play_span(plays: DataFrame) -> DataFrame:
 
 def genre_plays_by_year(plays: DataFrame, genres: DataFrame) -> DataFrame:
     """Plays and distinct listeners per (UTC year, artist genre)."""
-    tagged = with_genre(_named_with_ts(plays), genres)
-    return (tagged.groupBy("year", "genre")
-            .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("listener_id").alias("listeners")))
+    by_artist = _named_with_ts(plays).groupBy("year", ARTIST, "listener_id").agg(F.count(F.lit(1)).alias("plays"))
+    return (with_genre(by_artist, genres).groupBy("year", "genre")
+            .agg(F.sum("plays").alias("plays"), F.countDistinct("listener_id").alias("listeners")))
 
 
 def late_play_report(plays: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def fit_ensemble(training: DataFrame, features: Sequence[str] = MODEL_FEATURES,
     one partition is the default.
     """
     train = training.where(F.col(flag)) if flag in training.columns else training
-    labels = sorted(r[0] for r in train.select(F.col(target).cast("int")).distinct().collect())
+    labels = sorted(r[0] for r in train.select(F.col(target).cast("int")).distinct().limit(3).collect())
     if len(labels) < 2:
         raise ValueError(f"training rows hold a single {target} value: {labels}")
     if labels != [0, 1]:

@@ -5,22 +5,17 @@
   shuffled.  For small groups the sketch is in its exact list mode.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged across
   partitions).
-* Heavy hitters use mergeable Misra-Gries summaries: every partition reduces
-  its exact local counts to at most ``counters`` keys before the shuffle, so the
-  shuffle carries at most ``counters`` rows per task however many distinct keys
-  the data holds.
+* Heavy hitters use frequent-items summaries (``approx_top_k``): one bounded
+  summary per task is shuffled, however many distinct keys the data holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from cadence.session import shared_dir
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_config_k: int = 14,
@@ -46,61 +41,21 @@ def approx_quartiles(df: DataFrame, features: Sequence[str], accuracy: int = 10_
                     F.try_element_at("r.q", F.lit(3)).alias("q75")))
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("cut", T.LongType()),
-])
-
-
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = []
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            partial.append(batch["key"].value_counts(dropna=True))
-        counts = (pd.concat(partial).groupby(level=0).sum() if partial
-                  else pd.Series(dtype="int64"))
-        cut = 0
-        if len(counts) > counters:
-            # Subtract the (counters + 1)-th largest count and keep what stays positive:
-            # every key's local count is then under-estimated by at most ``cut``,
-            # and cut <= rows / (counters + 1).
-            cut = int(counts.nlargest(counters + 1).iloc[-1])
-            counts = counts[counts > cut] - cut
-        summary = pd.DataFrame({"key": counts.index.astype(object),
-                                "count": counts.to_numpy(dtype="int64"),
-                                "rows": 0, "cut": 0})
-        totals = pd.DataFrame({"key": [None], "count": [0], "rows": [rows], "cut": [cut]})
-        yield pd.concat([summary, totals], ignore_index=True).astype(
-            {"count": "int64", "rows": "int64", "cut": "int64"})
-    return summarize
-
-
 def heavy_hitters(keys: DataFrame, key: str, fraction: float = 0.01, counters: int = 1000,
                   name: str = "estimate") -> DataFrame:
     """Keys holding at least ``fraction`` of all rows, with estimated counts.
 
     ``keys`` has one row per item (a null key counts toward the total but is
-    never returned).  With ``counters`` summaries the total under-count ``U`` of
-    any key is at most ``N / (counters + 1)``.  A key is returned when its lower
-    estimate plus ``U`` reaches ``fraction * N`` (so every true heavy hitter is
-    returned and none below ``fraction * N - U``); its estimate is the lower
-    estimate plus ``U / 2``, within ``U / 2`` of the true count.
+    never returned).  Every task keeps a summary of bounded size, merged map-side;
+    a count is off by at most ``N / (counters + 1)``.  Keys whose estimate reaches
+    ``fraction * N`` less half that error are returned, so no true heavy hitter is
+    missed.
     """
-    summaries = keys.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries(counters), SUMMARY_SCHEMA)
-    # The summaries (at most ``counters`` rows per input partition) are checkpointed
-    # to the shared checkpoint folder, so the input is read once although both the
-    # totals and the merged counts are computed from them.
-    shared_dir(keys.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    totals = summaries.agg(F.sum("rows").alias("rows"), F.sum("cut").alias("cut")).first()
-    total_rows, total_cut = int(totals["rows"] or 0), int(totals["cut"] or 0)
-    merged = (summaries.where(F.col("key").isNotNull())
-              .groupBy("key").agg(F.sum("count").alias("count")))
-    return (merged.where(F.col("count") + F.lit(total_cut) >= F.lit(fraction * total_rows))
-            .select(F.col("key").alias(key),
-                    (F.col("count") + F.lit(total_cut // 2)).cast("long").alias(name)))
+    tracked = 8 * counters  # the summary's error is 3.5 / its size, rounded up to a power of two
+    most = min(tracked, math.ceil(2 / fraction))  # at most 1 / fraction keys can qualify
+    found = keys.select(F.col(key).cast("string").alias("key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(key, {most}, {tracked})").alias("top"))
+    least = F.col("rows") * (fraction - 0.5 / (counters + 1))
+    return (found.select("rows", F.explode("top").alias("hit"))
+            .where(F.col("hit.item").isNotNull() & (F.col("hit.count") >= least))
+            .select(F.col("hit.item").alias(key), F.col("hit.count").cast("long").alias(name)))

@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 
 from cadence.operators import popularity
 from cadence.operators.ranking import top_n
+from cadence.plans import catalog_jobs, listener_jobs
 from cadence.plans.registry import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "MapInPandas", "MapInArrow")
 
 # Jobs that start streaming queries, fit models or checkpoint when called, so their returned
-# plans read written output; heavy_hitter_tracks is also the one job that runs Python on the
-# executors (its per-partition summaries).
+# plans read written output.
 SIDE_EFFECT_JOBS = {name for name in JOBS if name.startswith("stream_")} | {
     "train_forest", "train_network", "train_ensemble", "evaluate_ensemble", "model_round_trip",
-    "score_catalog", "build_playlist", "heavy_hitter_tracks", "playlists_per_listener"}
+    "score_catalog", "build_playlist", "playlists_per_listener"}
 
 
 def _plan(df) -> str:
@@ -64,3 +64,18 @@ def test_no_python_in_relational_jobs(spark, data_root):
             continue
         plan = _plan(job(spark, tables_dir))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_playlist_narrows_lookups_before_reducing_arrays(spark, data_root):
+    plan = catalog_jobs.rule_playlist(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    depth = lambda text: [len(line) - len(line.lstrip(" :+-")) for line in lines if text in line]
+    assert "LeftSemi" in plan and min(depth("LeftSemi")) > min(depth("max(struct(mean_bar_duration"))
+
+
+def test_listening_statistics_aggregate_before_the_lookup_join(spark, data_root):
+    for job in (listener_jobs.listener_audio_profile, listener_jobs.yearly_feature_trend,
+                listener_jobs.genre_mix_by_listener, listener_jobs.genre_plays_by_year):
+        plan = job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("Join"):]
+        assert "Aggregate" in below, job.__name__
