@@ -73,21 +73,24 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     source has been used up once; until then a smaller source starts again, at most
     ``max_passes`` times in all, after which its slots stay empty.
 
-    ``weights`` names target shares by source; sources it leaves out weigh as much as they
-    hold.  Without it a source of n documents weighs n ** ``flatten``, so large sources give
+    ``weights`` names target shares by source; a source it leaves out weighs its share of the
+    documents.  Without it a source of n documents weighs n ** ``flatten``, so large sources give
     way a little.  A null source is a source of its own.  Sources too small for one slot of
     the cycle share a pool (null in ``mix_source``, with ``pooled`` true).  ``docs`` must give
     the same rows in the same order when it is read again.
     """
     total = docs.count()
-    counts = docs.groupBy("source").count()
-    large = [] if not total else counts.where(F.col("count") * cycle >= 2 * total).collect()
+    weights = weights or {}
+    named = F.coalesce(F.col("source").isin([s for s in weights if s is not None]), F.lit(None in weights))
+    # At most half a cycle of sources, and those that the caller names.
+    large = docs.groupBy("source").count().where(named | (F.col("count") * cycle >= 2 * total)).collect()
     pools = [(r["source"], r["count"]) for r in large]
     small = total - sum(n for _, n in pools)
-    target = [(weights or {}).get(s, n if weights else n ** flatten) for s, n in pools]
+    share = lambda n: n / total if weights else n ** flatten
+    target = [weights.get(s, share(n)) for s, n in pools]
     if small:
         pools.append((None, small))
-        target.append(small if weights else small ** flatten)
+        target.append(share(small))
     slots = schedule_cycle(slots_per_cycle({k: max(w, 1e-12) for k, w in enumerate(target)},
                                            cycle)) if pools else {}
     end = max([0, *(_end(n, slots[k], cycle, block) for k, (_, n) in enumerate(pools))])
