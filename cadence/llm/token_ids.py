@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from cadence.llm.word_hashes import slices_by_bytes
+
 #: Words the memory holds; those met first are mostly the frequent ones.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 400_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -50,8 +52,9 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
         """Little-endian 32-bit ids of each text, followed by ``end_id``."""
-        if not len(texts):
-            return []
+        return [ids for part in slices_by_bytes(texts) for ids in self._encode(texts[part], end_id)]
+
+    def _encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
         # A space between a letter and an ASCII mark (never an apostrophe, which may begin a
         # contraction) changes no token and leaves far fewer distinct parts.
         spaced = pc.replace_substring_regex(pa.array(texts, pa.large_string()),

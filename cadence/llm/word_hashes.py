@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices_by_bytes(texts: Sequence[bytes], most: int = 4 << 20) -> Iterator[slice]:
+def slices_by_bytes(texts: Sequence[bytes | str], most: int = 1 << 20) -> Iterator[slice]:
     """Cut a list of texts into runs of about ``most`` bytes; a longer text stands alone."""
     start = size = 0
     for i, text in enumerate(texts):
