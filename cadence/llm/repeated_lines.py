@@ -44,11 +44,9 @@ def one_word_apart(a: Column, b: Column) -> Column:
         (F.size(long) == F.size(short) + 1) & ((first == 0) | added))
 
 
-def _earlier_neighbours(lines: DataFrame, firsts: DataFrame, least_words: int) -> DataFrame:
+def _earlier_neighbours(lines: DataFrame, uses: DataFrame, firsts: DataFrame) -> DataFrame:
     """The first uses of lines that are one word apart from a line used earlier."""
-    words = F.split("line", " ")
-    halves = stored(lines.where(F.size(words) >= least_words)
-                    .select("key", F.explode(_halves(words)).alias("half")).distinct(), "line-halves")
+    halves = uses.select("key", F.explode("halves").alias("half")).distinct()
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     possible = (halves.join(stored(shared.select("half"), "shared-halves"), "half").select("key").distinct()
                 .join(firsts, "key").select(F.col("first").alias("line_id")))
@@ -79,15 +77,16 @@ def _earlier_neighbours(lines: DataFrame, firsts: DataFrame, least_words: int) -
 def drop_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """``record`` (a struct of the input's columns, the text without repeats) and ``removed_lines``.
 
-    A line goes when an earlier line of any document equals it or, from ``least_words`` words on,
+    A line goes when an earlier line, in the order in which Spark reads the table, equals it or, from ``least_words`` words on,
     is one changed, added or missing word away.  Lines without a word always stay, as do null
     texts.  Every input row is returned, also one left without lines; ``docs`` must give the same
     rows in the same order when it is read again, as a stored table does.
     """
-    lines = _numbered(docs).withColumn("key", F.xxhash64("line"))
-    uses = lines.select("key", "line_id", "doc", "at")
+    lines, words = _numbered(docs), F.split("line", " ")
+    uses = stored(lines.select(F.xxhash64("line").alias("key"), "line_id", "doc", "at",
+                               F.when(F.size(words) >= least_words, _halves(words)).alias("halves")), "lines")
     firsts = stored(uses.groupBy("key").agg(F.min("line_id").alias("first"), F.count("*").alias("n")), "first-lines")
-    near = stored(_earlier_neighbours(lines, firsts, least_words), "near-lines")
+    near = stored(_earlier_neighbours(lines, uses, firsts), "near-lines")
     repeated = uses.join(firsts.where("n > 1"), "key").where("line_id <> first").select("doc", "at")
     gone = (repeated.union(uses.join(near, "line_id").select("doc", "at"))
             .groupBy("doc").agg(F.collect_set("at").alias("gone"))
