@@ -78,7 +78,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _sign(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for part in slices_by_bytes(batch["text"], 2 << 20):
+        for part in slices_by_bytes(batch["text"]):
             texts = list(batch["text"].iloc[part])
             owner, shingles, counts = shingle_counts(texts)
             won = signatures(owner, shingles, counts, len(texts), bands * rows).reshape(len(texts), bands, rows)
@@ -107,7 +107,7 @@ def _confirm(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataF
 
 
 def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24,
-                   rows: int = 6) -> DataFrame:
+                   rows: int = 6, rounds: int = 3) -> DataFrame:
     """Groups of documents whose similarity reaches ``least``: ``doc_id``, ``class_id``, ``kept``.
 
     ``class_id`` is the smallest id that a document reaches over links, its own included;
@@ -116,7 +116,9 @@ def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24,
     Documents with equal shingles join their smallest id at once.  The others that share a band
     key are not paired with each other but with a few hubs of that key: the member that shares
     most keys (in a family of edited copies that is the original) and three drawn by hashes.
-    Members that no hub matches choose hubs among themselves, until all have been compared.
+    Members that no hub matches choose new hubs among themselves, ``rounds`` times in all.  A link
+    between two members of one key is missed only if no round of any key that they share made
+    one of them a hub and no chain of other links joins them.
     Every link is confirmed on the whole texts.
 
     Documents without words, and rows without an id, are classes of their own.  Rows that repeat
@@ -142,7 +144,9 @@ def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24,
     body = stored(texts.join(involved, "doc_id", "left_semi"), "texts").dropDuplicates(["doc_id"])
 
     links = copies
-    while not left.isEmpty():
+    for _ in range(rounds):
+        if left.isEmpty():
+            break
         hubs = left.groupBy("key").agg(
             F.max(F.struct("reach", "doc_id"))["doc_id"].alias("top"),
             *(F.min(F.struct(F.xxhash64(F.lit(k), "doc_id"), "doc_id"))["doc_id"].alias(f"drawn_{k}")
