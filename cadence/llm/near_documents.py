@@ -5,8 +5,8 @@ sends a Poisson process of arrivals, at a rate equal to its weight, to the regis
 signature; a register keeps the earliest.  Two documents agree on a register with a probability
 equal to their probability Jaccard similarity, which is the plain Jaccard similarity where no
 shingle repeats.  Once all registers hold an arrival, later ones cannot change them and the
-process stops.  Band keys over the registers propose pairs; the plain similarity of their whole
-shingle sets decides.
+process stops.  Band keys over the registers propose pairs, registers in common rule out most of
+the unlike ones, and the plain similarity of the whole shingle sets decides.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.components import smallest_reachable
@@ -92,34 +92,56 @@ def _sign(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[pd
             some = np.bincount(owner, minlength=len(texts)) > 0
             frame = pd.DataFrame({
                 "doc_id": batch["doc_id"].iloc[part].to_numpy(), "same_1": sums[0].astype(np.int64),
-                "same_2": sums[1].astype(np.int64), "keys": list(keys.astype(np.int64))})
+                "same_2": sums[1].astype(np.int64), "keys": list(keys.astype(np.int64)),
+                "marks": [row.tobytes() for row in (mix(won) >> np.uint64(56)).astype(np.uint8)]})
             yield frame[some]
 
 
+def _alike(batches: Iterator[pd.DataFrame], fewest: float) -> Iterator[pd.DataFrame]:
+    """The pairs that agree on enough registers, of which ``marks`` hold one byte each."""
+    for batch in batches:
+        if len(batch):
+            a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1) for c in ("marks_a", "marks_b"))
+            yield batch.loc[(a == b).mean(axis=1) >= fewest, ["a", "b", "class_a", "class_b"]]
+
+
+def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for part in slices_by_bytes(batch["text"]):
+            texts = list(batch["text"].iloc[part])
+            owner, shingles, _ = shingle_counts(texts)
+            cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(),
+                                "shingles": [shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+
+
 def _confirm(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        near = []
-        for a, b in zip(batch["text_a"], batch["text_b"]):
-            owner, shingles, _ = shingle_counts([a, b])
-            cut = np.searchsorted(owner, 1)
-            near.append(similarity(shingles[:cut], shingles[cut:]) >= least)
-        yield batch[["a", "b"]].assign(near=near)
+        near = [similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) >= least
+                for a, b in zip(batch["shingles_a"], batch["shingles_b"])]
+        yield batch.loc[near, ["class_a", "class_b"]]
+
+
+def _both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with a column of ``table`` for each of the two documents."""
+    for side in "ab":
+        pairs = pairs.join(table.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
 
 
-def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24,
-                   rows: int = 6, rounds: int = 3) -> DataFrame:
+def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, rows: int = 6) -> DataFrame:
     """Groups of documents whose similarity reaches ``least``: ``doc_id``, ``class_id``, ``kept``.
 
     ``class_id`` is the smallest id that a document reaches over links, its own included;
     ``kept`` marks that one.  A pair at 0.8 shares one of the 24 band keys in 99.9 % of cases.
 
     Documents with equal shingles join their smallest id at once.  The others that share a band
-    key are not paired with each other but with a few hubs of that key: the member that shares
-    most keys (in a family of edited copies that is the original) and three drawn by hashes.
-    Members that no hub matches choose new hubs among themselves, ``rounds`` times in all.  A link
-    between two members of one key is missed only if no round of any key that they share made
-    one of them a hub and no chain of other links joins them.
-    Every link is confirmed on the whole texts.
+    key are compared with hubs of that key, first with the member that shares most keys (in a
+    family of edited copies that is the original).  As long as the members that were no hubs yet
+    belong to several classes, more of them become hubs, except those of the largest class.  So
+    two members of one key either were compared or are in one class anyway, and a large family
+    costs few comparisons.  Pairs that agree on too few registers (0.2 % of those at 0.8) are left
+    out; every link is confirmed on the shingles of the whole texts.
 
     Documents without words, and rows without an id, are classes of their own.  Rows that repeat
     an id share its class.
@@ -127,46 +149,52 @@ def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24,
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     signed = stored(texts.mapInPandas(
-        lambda b: _sign(b, bands, rows), "doc_id long, same_1 long, same_2 long, keys array<long>"), "signatures")
+        lambda b: _sign(b, bands, rows),
+        "doc_id long, same_1 long, same_2 long, keys array<long>, marks binary"), "signatures")
     same = ["same_1", "same_2"]
     first = signed.groupBy(*same).agg(F.min("doc_id").alias("first"))
     copies = signed.select("doc_id", *same).join(first, same).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     alone = signed.join(first, (signed["doc_id"] == first["first"]) & (signed["same_1"] == first["same_1"])
-                        & (signed["same_2"] == first["same_2"]), "left_semi").dropDuplicates(["doc_id"])
-
-    members = alone.select("doc_id", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    left = members.join(shared, "key")
-    reach = left.groupBy("doc_id").agg(F.sum("n").alias("reach"))
-    reach = stored(reach, "reach")
-    left = stored(left.select("key", "doc_id").join(reach, "doc_id"), "band-members")
-    involved = left.select("doc_id").distinct()
-    body = stored(texts.join(involved, "doc_id", "left_semi"), "texts").dropDuplicates(["doc_id"])
-
-    links = copies
-    for _ in range(rounds):
-        if left.isEmpty():
+                        & (signed["same_2"] == first["same_2"]), "left_semi")
+
+    members = alone.select("doc_id", F.explode("keys").alias("key")).distinct()
+    shared = stored(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    among = members.join(shared, "key")
+    reach = stored(among.groupBy("doc_id").agg(F.sum("n").alias("reach")), "reach")
+    left = stored(among.select("key", "doc_id").join(reach, "doc_id")
+                  .withColumn("class", F.col("doc_id")), "band-members")
+    marks = stored(signed.join(reach, "doc_id", "left_semi").select("doc_id", "marks").dropDuplicates(["doc_id"]), "marks")
+    sets = stored(texts.join(reach, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                  .mapInPandas(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
+
+    links, hubs_per_key = copies, 1
+    while True:
+        sizes = left.groupBy("key", "class").agg(F.count("*").alias("n"), F.max("reach").alias("reach"))
+        split = stored(sizes.groupBy("key").agg(
+            F.max_by("class", F.struct("n", -F.col("reach"), "class")).alias("largest"),
+            F.count("*").alias("classes")).where("classes > 1").drop("classes"), "split-keys")
+        if split.isEmpty():
             break
-        hubs = left.groupBy("key").agg(
-            F.max(F.struct("reach", "doc_id"))["doc_id"].alias("top"),
-            *(F.min(F.struct(F.xxhash64(F.lit(k), "doc_id"), "doc_id"))["doc_id"].alias(f"drawn_{k}")
-              for k in range(3)))
-        offered = left.join(hubs, "key").select("key", "doc_id", F.explode(F.array_distinct(
-            F.array("top", "drawn_0", "drawn_1", "drawn_2"))).alias("hub"))
-        tried = stored(offered.where("doc_id <> hub").select(
-            "key", "doc_id", F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")), "offers")
-        pairs = (tried.select("a", "b").distinct()
-                 .join(body.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(body.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-        judged = stored(pairs.mapInPandas(lambda b: _confirm(b, least), "a long, b long, near boolean"), "judged")
-        links = links.union(judged.where("near").select("a", "b"))
-        lonely = (tried.join(judged, ["a", "b"]).groupBy("key", "doc_id").agg(F.max("near").alias("near"))
-                  .where("not near").select("key", "doc_id"))
-        used = hubs.select("key", F.explode(F.array("top", "drawn_0", "drawn_1", "drawn_2")).alias("doc_id"))
-        again = lonely.join(used, ["key", "doc_id"], "left_anti")
-        several = again.groupBy("key").count().where("count > 1").select("key")
-        left = stored(again.join(several, "key").join(reach, "doc_id").select("key", "doc_id", "reach"),
-                      "band-members")
+        left = left.join(split, "key")
+        best = Window.partitionBy("key").orderBy(F.desc("reach"), "doc_id")
+        hubs = stored(left.where("class <> largest").withColumn("place", F.row_number().over(best))
+                      .where(F.col("place") <= hubs_per_key)
+                      .select("key", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class")), "hubs")
+        a_first = F.col("doc_id") < F.col("hub")
+        pairs = left.join(hubs, "key").where("class <> hub_class").select(
+            F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"),
+            F.when(a_first, F.col("class")).otherwise(F.col("hub_class")).alias("class_a"),
+            F.when(a_first, F.col("hub_class")).otherwise(F.col("class")).alias("class_b")).distinct()
+        alike = _both(pairs, marks, "marks").mapInPandas(
+            lambda b: _alike(b, least - 0.1), "a long, b long, class_a long, class_b long")
+        near = stored(_both(alike, sets, "shingles").mapInPandas(
+            lambda b: _confirm(b, least), "class_a long, class_b long").toDF("a", "b").distinct(), "near-pairs")
+        links = links.union(near)
+        merged = smallest_reachable(near)
+        left = stored(left.join(hubs, (left["key"] == hubs["key"]) & (left["doc_id"] == hubs["hub"]), "left_anti")
+                      .join(merged, F.col("class") == F.col("node"), "left")
+                      .select("key", "doc_id", "reach", F.coalesce("component", "class").alias("class")), "band-members")
+        hubs_per_key = min(4 * hubs_per_key, 256)
 
     classes = smallest_reachable(links)
     class_id = F.coalesce("component", F.col("doc_id").cast("long"))
