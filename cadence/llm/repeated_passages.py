@@ -62,22 +62,26 @@ def _choose(batches: Iterator[pd.DataFrame], length: int, reach: int) -> Iterato
     """Chosen q-grams of each text: place, hash, and hash of all strings around it (0 at an end)."""
     gram, around = length - reach + 1, length + reach - 1
 
-    def pieces() -> Iterator[tuple[int, int, bytes]]:
+    def pieces() -> Iterator[tuple[int, int, int, bytes]]:
         for batch in batches:
             for doc, text in zip(batch["doc"], batch["text"]):
-                # Pieces of a very long text overlap by the surroundings of a q-gram.
-                for first in range(0, max(1, len(text) - 2 * around), _PIECE):
-                    yield doc, first, text[first:first + _PIECE + 2 * around]
-
-    def chosen(group: list[tuple[int, int, bytes]]) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(text for _, _, text in group), dtype=np.uint8)
+                # Pieces of a very long text overlap by the surroundings of a q-gram on each side.
+                # Each reports the places before its ``end`` that the piece before it does not.
+                firsts = range(0, max(1, len(text) - 2 * around), _PIECE)
+                for first in firsts:
+                    end = len(text) if first == firsts[-1] else first + _PIECE + around
+                    yield doc, first, end, text[first:first + _PIECE + 2 * around]
+
+    def chosen(group: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
+        data = np.frombuffer(b"".join(text for *_, text in group), dtype=np.uint8)
         hashes, out, begin = StringHashes(data), [], 0
         grams = hashes(np.arange(len(data) - gram + 1), gram)
         edge = np.zeros(reach - 1, dtype=np.uint64)
-        for doc, first, text in group:
+        for doc, first, end, text in group:
             own = grams[begin:begin + len(text) - gram + 1]
             least = np.concatenate((edge, _slide(own, reach, np.minimum), edge))
             at = np.flatnonzero(_slide(least, reach, np.maximum) == own)
+            at = at[(at >= (around if first else 0)) & (at + first < end)]
             wide = np.zeros(len(at), dtype=np.uint64)
             inner = (at >= reach - 1) & (at + length <= len(text))
             wide[inner] = hashes(begin + at[inner] - reach + 1, around)
@@ -88,14 +92,14 @@ def _choose(batches: Iterator[pd.DataFrame], length: int, reach: int) -> Iterato
 
     group, held = [], 0
     for piece in pieces():
-        if len(piece[2]) >= length:
+        if len(piece[-1]) >= length:
             group.append(piece)
-            held += len(piece[2])
+            held += len(piece[-1])
         if held >= _PIECE:
-            yield chosen(group).drop_duplicates(["doc", "at", "wide"])
+            yield chosen(group)
             group, held = [], 0
     if group:
-        yield chosen(group).drop_duplicates(["doc", "at", "wide"])
+        yield chosen(group)
 
 
 def _surroundings(batches: Iterator[pd.DataFrame], length: int, reach: int) -> Iterator[pd.DataFrame]:

@@ -80,6 +80,16 @@ def test_cut_passages_match_brute_force(corpus, crowd):
         assert row.n_spans == np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
 
 
+def test_cut_passages_leave_a_very_long_text_that_repeats_nothing(corpus):
+    long = np.random.default_rng(8).integers(97, 123, 5 << 20, dtype=np.uint8).tobytes().decode()
+    assert [r.n_removed for r in cut_repeated_passages(corpus([long])).collect()] == [0]
+    # Passages of it elsewhere go from both, wherever the long text is cut for reading.
+    cuts = [(middle - 900, middle + 900) for middle in (2 << 20, 4 << 20)]
+    other = "A".join(["", *(long[a:b] for a, b in cuts), ""])
+    rows = {r.doc_id: r.kept.decode() for r in cut_repeated_passages(corpus([long, other])).collect()}
+    assert rows == {0: long[:cuts[0][0]] + long[cuts[0][1]:cuts[1][0]] + long[cuts[1][1]:], 1: "AAA"}
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(30, 16))
