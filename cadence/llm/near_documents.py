@@ -1,12 +1,11 @@
-"""Near-duplicate documents by ProbMinHash signatures over weighted five-word shingles.
-
-A shingle's weight grows with the logarithm of how often the document holds it.  Each shingle
-sends a Poisson process of arrivals, at a rate equal to its weight, to the registers of the
-signature; a register keeps the earliest.  Two documents agree on a register with a probability
-equal to their probability Jaccard similarity, which is the plain Jaccard similarity where no
-shingle repeats.  Once all registers hold an arrival, later ones cannot change them and the
-process stops.  Band keys over the registers propose pairs, registers in common rule out most of
-the unlike ones, and the plain similarity of the whole shingle sets decides.
+"""Near-duplicate documents by ProbMinHash signatures over sets of five-word shingles.
+
+Each distinct shingle sends a Poisson process of arrivals, all at one rate, to the registers of
+the signature; a register keeps the earliest.  Two documents agree on a register with a
+probability equal to the Jaccard similarity of their shingle sets, however often either repeats
+a shingle.  Once all registers hold an arrival, later ones cannot change them and the process
+stops.  Band keys over the registers propose pairs, registers in common rule out most of the
+unlike ones, and the similarity of the whole shingle sets decides.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ SHINGLE = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_counts(texts: Sequence[bytes], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and count of each text's distinct shingles, sorted by text and hash.
+def distinct_shingles(texts: Sequence[bytes], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each text's distinct shingles, sorted by text and hash.
 
     A text of one to four words has one shingle, all its words; one without words has none.
     """
@@ -44,21 +43,18 @@ def shingle_counts(texts: Sequence[bytes], size: int = SHINGLE) -> tuple[np.ndar
     owner, value = owner[order], value[order]
     new = np.ones(len(value), dtype=bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    starts = np.flatnonzero(new)
-    return owner[starts], value[starts], np.diff(starts, append=len(value))
+    return owner[new], value[new]
 
 
-def signatures(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n_texts: int,
-               registers: int) -> np.ndarray:
+def signatures(owner: np.ndarray, shingles: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
     """The winning shingle of each register, one row per text (zeros for texts without shingles)."""
     earliest = np.full(n_texts * registers, np.inf)
     winner = np.zeros(n_texts * registers, dtype=np.uint64)
     time, seed = np.zeros(len(shingles)), shingles.copy()
-    owner, shingles, rate = owner.copy(), shingles.copy(), 1 + np.log(counts)
     while len(owner):
         seed = seed + _STEP
         draw = mix(seed)
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53) / rate
+        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53)
         place = owner * registers + (mix(draw) % np.uint64(registers)).astype(np.int64)
         better = np.flatnonzero(time < earliest[place])
         np.minimum.at(earliest, place[better], time[better])
@@ -66,7 +62,7 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n_te
         winner[place[won]] = shingles[won]
         latest = earliest.reshape(n_texts, registers).max(axis=1)
         on = time < latest[owner]
-        owner, shingles, rate, time, seed = owner[on], shingles[on], rate[on], time[on], seed[on]
+        owner, shingles, time, seed = owner[on], shingles[on], time[on], seed[on]
     return winner.reshape(n_texts, registers)
 
 
@@ -80,12 +76,12 @@ def _sign(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[pd
     for batch in batches:
         for part in slices_by_bytes(batch["text"]):
             texts = list(batch["text"].iloc[part])
-            owner, shingles, counts = shingle_counts(texts)
-            won = signatures(owner, shingles, counts, len(texts), bands * rows).reshape(len(texts), bands, rows)
+            owner, shingles = distinct_shingles(texts)
+            won = signatures(owner, shingles, len(texts), bands * rows).reshape(len(texts), bands, rows)
             keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), won.shape[:2])
             for row in range(rows):
                 keys = mix(keys * _STEP + won[:, :, row])
-            mark = mix(shingles * _STEP + counts.astype(np.uint64))
+            mark = mix(shingles)
             sums = [np.zeros(len(texts), dtype=np.uint64) for _ in range(2)]
             np.add.at(sums[0], owner, mark)
             np.add.at(sums[1], owner, mix(mark + _STEP))
@@ -109,7 +105,7 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part in slices_by_bytes(batch["text"]):
             texts = list(batch["text"].iloc[part])
-            owner, shingles, _ = shingle_counts(texts)
+            owner, shingles = distinct_shingles(texts)
             cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
             yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(),
                                 "shingles": [shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})

@@ -47,6 +47,16 @@ def test_near_documents_match_exact_similarity(corpus):
     assert all(r.kept == (r.doc_id == r.class_id) for r in got.values())
 
 
+def test_near_documents_ignore_how_often_a_text_repeats_a_shingle(corpus):
+    texts = []
+    for seed in range(100, 130):
+        text, part = prose(200, seed), " ".join(prose(200, seed).split()[20:80])
+        # The same shingles but for one, a third of them 2 times against 30.
+        texts += [text + (" " + part) * 2, text + (" " + part) * 30 + " end"]
+    got = {r.doc_id: r.class_id for r in link_documents(corpus(texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(60)}
+
+
 def test_near_documents_keep_rows_without_id_and_repeated_ids(corpus):
     rows = link_documents(corpus([prose(50, 1)] * 4 + [prose(50, 2)], ids=[None, 3, 3, 1, 9])).collect()
     assert sorted((r.doc_id or 0, r.class_id or 0, r.kept) for r in rows) == [
