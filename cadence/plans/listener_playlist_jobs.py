@@ -7,7 +7,7 @@ favourite genre, and keep up to ``num_songs`` distinct liked tracks.
 
 The tracks of a genre stand on shelves of about ``PER_SHELF`` tracks, drawn by
 hash, so that any track can be recommended.  A listener starts at a shelf of
-their own; only those still short of songs go on to further shelves.
+their own; those still short of songs go on to more and more further shelves.
 """
 
 from __future__ import annotations
@@ -62,14 +62,34 @@ def browse(listeners: DataFrame, stock: DataFrame, first: int, last: int, seed:
     return visits.join(stock.drop("n_shelves"), ["genre", "shelf"])
 
 
+def liked_tracks(params: DataFrame, listeners: DataFrame, stock: DataFrame, num_songs: int, seed: int) -> DataFrame:
+    """Tracks that the listeners' models like: ``num_songs`` or more each, or all that their genre has.
+
+    Each step visits four times as many shelves as the one before, for the listeners still short of songs.
+    """
+    sizes = stock.select("genre", "n_shelves").distinct()
+    found, short, first, last = None, listeners, 0, 1
+    while found is None or not short.isEmpty():
+        scored = listener_models.score(params, browse(short, stock, first, last, seed), "listener_id")
+        liked = scored.where(F.col("prediction") == 1).select(
+            "listener_id", "track", "artist", "uri", "genre", "probability").checkpoint(eager=True)
+        found = liked if found is None else found.union(liked)
+        first, last = last, last + 4 * (last - first)
+        served = found.groupBy("listener_id").count().where(F.col("count") >= num_songs)
+        short = (short.join(served, "listener_id", "left_anti")
+                 .join(sizes.where(F.col("n_shelves") > first), "genre", "left_semi")
+                 .select(*listeners.columns).checkpoint(eager=True))
+    return found
+
+
 def playlists(plays: DataFrame, genres: DataFrame, audio: DataFrame, stock: DataFrame, topn: int = 10,
-              num_songs: int = 10, seed: int = 42, shelves_at_most: int = 5) -> DataFrame:
+              num_songs: int = 10, seed: int = 42) -> DataFrame:
     """Up to ``num_songs`` liked tracks per listener from their own model and favourite genre.
 
     ``genres`` (per artist name), ``audio`` (per track id) and ``stock`` (from
     :func:`shelves`) are best read from written tables: joins then shuffle both
     sides, and adaptive execution can split a popular track or shelf.  A listener
-    visits one shelf, and up to ``shelves_at_most`` if it holds too few liked tracks.
+    has fewer songs only if their whole genre holds no more liked tracks.
     """
     # Checkpoints in the shared folder: the history is scanned and ranked once,
     # although the parameters and the listeners' genres are read several times.
@@ -78,17 +98,9 @@ def playlists(plays: DataFrame, genres: DataFrame, audio: DataFrame, stock: Data
     params = listener_models.fit(training, "listener_id").checkpoint(eager=True)
     chosen = favourite_genres(plays, genres).join(params.select("listener_id"), "listener_id").checkpoint(eager=True)
 
-    def liked(listeners: DataFrame, first: int, last: int) -> DataFrame:
-        scored = listener_models.score(params, browse(listeners, stock, first, last, seed), "listener_id")
-        return scored.where(F.col("prediction") == 1).select(
-            "listener_id", "track", "artist", "uri", "genre", "probability")
-
-    near = liked(chosen, 0, 1).checkpoint(eager=True)
-    served = near.groupBy("listener_id").count().where(F.col("count") >= num_songs)
-    further = liked(chosen.join(served, "listener_id", "left_anti"), 1, shelves_at_most)
     order = [md5_hex(seed, F.concat(F.col("listener_id").cast("string"), F.lit(":"), F.col("uri"))).asc(),
              F.col("uri").asc()]
-    return top_n(near.union(further), order, num_songs, by=["listener_id"]).select(
+    return top_n(liked_tracks(params, chosen, stock, num_songs, seed), order, num_songs, by=["listener_id"]).select(
         "listener_id", "rank", "track", "artist", "uri", "genre", "probability")
 
 

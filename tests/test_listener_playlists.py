@@ -26,6 +26,20 @@ def test_every_track_of_a_large_genre_can_be_reached(spark):
     stock.unpersist()
 
 
+def test_picky_listeners_get_full_playlists_from_a_large_genre(spark, monkeypatch):
+    stock = jobs.shelves(_catalogue(spark, 20_000)).cache()
+    liked = F.pmod(F.xxhash64("uri", F.lit(5)), F.lit(200)) == 0  # one track in 200
+    monkeypatch.setattr(jobs.listener_models, "score", lambda params, tracks, by: tracks.withColumns(
+        {"prediction": liked.cast("int"), "probability": F.lit(1.0)}))
+    listeners = spark.range(20).select(F.col("id").alias("listener_id"), F.lit("pop").alias("genre"))
+    n_liked = stock.where(liked).count()
+    for wanted in (10, 1_000):
+        found = jobs.liked_tracks(None, listeners, stock, wanted, seed=1).groupBy("listener_id").agg(
+            F.count("*").alias("n"), F.countDistinct("uri").alias("distinct")).collect()
+        assert len(found) == 20 and all(min(wanted, n_liked) <= r.n == r.distinct <= n_liked for r in found)
+    stock.unpersist()
+
+
 def test_joins_split_a_hot_track_and_a_hot_shelf(skew_session, scratch_dir):
     spark = skew_session
     jobs.shelves(_catalogue(spark, 400), per_shelf=20).write.parquet(f"{scratch_dir}/stock")
