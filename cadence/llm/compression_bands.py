@@ -32,9 +32,12 @@ class Band:
     high: float
 
 
-#: The shortest texts carry the compressor's fixed cost, so their band lies higher.
-BANDS = (Band(0, 0.0, 9.9), Band(200, 0.25, 1.0), Band(500, 0.25, 0.85),
-         Band(1_000, 0.22, 0.75), Band(4_000, 0.18, 0.68), Band(16_000, 0.15, 0.62))
+#: The shortest texts carry the compressor's fixed cost, so their band lies higher.  Upper limits lie
+#: between prose of several languages and Base64; under 130 bytes the two compress alike.
+BANDS = (Band(0, 0.0, 9.9), Band(130, 0.0, 1.0), Band(150, 0.0, 0.96), Band(175, 0.0, 0.935),
+         Band(200, 0.25, 0.895), Band(250, 0.25, 0.885), Band(300, 0.25, 0.86), Band(400, 0.25, 0.83),
+         Band(500, 0.25, 0.8), Band(700, 0.25, 0.77), Band(1_000, 0.22, 0.7), Band(4_000, 0.18, 0.68),
+         Band(16_000, 0.15, 0.62))
 
 RATING = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, base_failed boolean, kept boolean, ratio double,
@@ -93,7 +96,7 @@ def _measure(texts: list[bytes], chunk_bytes: int, bands: tuple[Band, ...]) -> p
             inside = [band_of(len(chunk), bands) for chunk in chunks]
             bad = sum(not b.low <= r <= b.high for b, r in zip(inside, ratios))
         rows.append((repeated_lines(text), ratio, min(ratios), max(ratios), bad,
-                     band.low <= ratio <= band.high and 2 * bad < len(ratios)))
+                     band.low <= ratio <= band.high and 5 * bad <= len(ratios)))
     lines, ratio, low, high, bad, fits = map(np.array, zip(*rows))
 
     words = split_words(texts)
@@ -109,8 +112,8 @@ def rating(text: Column, chunk_bytes: int = 8_192, bands: tuple[Band, ...] = BAN
     """A struct of word counts, repetition and compression ratios of a text, and ``kept``.
 
     A text fails when it has under ten words, when over a fifth of its words lie in repeated
-    five-word runs, when its compression ratio lies outside the band for its length or when half
-    or more of its chunks do.  A null text counts as empty.
+    five-word runs, when its compression ratio lies outside the band for its length or when over a
+    fifth of its chunks do.  A null text counts as empty.
     """
     rate = F.pandas_udf(lambda texts: measure(texts, chunk_bytes, bands), RATING)
     return rate(F.coalesce(text, F.lit("")).cast("binary"))

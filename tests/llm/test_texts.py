@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import base64
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from made_up_texts import ODD, prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cadence.llm.best_fit_packing import RoomTree, best_fit, pack_best_fit
-from cadence.llm.compression_bands import rating
+from cadence.llm.compression_bands import BANDS, measure, rating
 from cadence.llm.curve_packing import hilbert_key, pack_along_curve
 from cadence.llm.personal_data import find_personal_data
 from cadence.llm.token_ids import WordEncoder, read_tokenizer, tokenizer_file
@@ -63,6 +66,34 @@ def test_ratings_match_plain_counts(corpus):
     assert kept[5] and kept[6] and not any(kept[i] for i in (0, 1, 2, 3, 9, 10))
 
 
+def _noise(size, seed):
+    """Made-up encoded data in words of twelve letters."""
+    letters = base64.b64encode(random.Random(seed).randbytes(size)).decode()
+    return " ".join(letters[i:i + 12] for i in range(0, len(letters), 12))[:size].encode()
+
+
+PLAIN = [
+    "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience "
+    "and should act towards one another in a spirit of brotherhood.",
+    "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt "
+    "und sollen einander im Geiste der Brüderlichkeit begegnen.",
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem "
+    "i sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+    "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền. Mọi con người đều được tạo hoá "
+    "ban cho lý trí và lương tâm và cần phải đối xử với nhau trong tình bằng hữu.",
+    "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다. 인간은 천부적으로 이성과 양심을 부여받았으며 "
+    "서로 형제애의 정신으로 행동하여야 한다."]
+
+
+def test_ratings_reject_noise_of_any_length_and_keep_prose():
+    kept = lambda texts: measure(pd.Series(texts), 8_192, BANDS)["kept"].tolist()
+    sizes = [b.least_bytes for b in BANDS[1:]] + [b.least_bytes - 1 for b in BANDS[3:]] + [100_000]
+    assert not any(kept([_noise(size, seed) for size in sizes for seed in range(5)]))
+    assert all(kept([text.encode() for text in PLAIN]))
+    good = prose(16_000, 7).encode()  # about 100 KB
+    assert kept([good, good[:60_000] + _noise(40_000, 1)]) == [True, False]
+
+
 def test_encoder_equals_the_tokenizer():
     definition = read_tokenizer(tokenizer_file())
     plain = Tokenizer.from_str(definition)
