@@ -1,8 +1,10 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for one word.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a small edit.
 
-Near lines meet in a deletion neighbourhood: two lines one word apart become equal when that
-word is left out, so each line offers its hash without each of its words.  Only lines that share
-half of their words with another line can have such a neighbour, and only they are expanded.
+The edit is one word in a long line and one character in a short one, where another word would
+make another line.  Near lines meet in a deletion neighbourhood: two lines one word apart become
+equal when that word is left out, so each line offers its hash without each of its words.  Only
+lines that share half of their words with another line can have such a neighbour, and only they
+are expanded.  Short lines go the same way with characters in place of words.
 """
 
 from __future__ import annotations
@@ -23,6 +25,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
             .where(F.trim("line", F.lit(_SPACES)) != ""))
 
 
+def _parts(line: Column, least_words: int) -> Column:
+    """The words of a long line, the characters of a short one."""
+    words = F.split(line, " ")
+    # Two parts in front keep short lines apart from long ones and from those with other numbers.
+    digits = F.concat(F.lit("\n"), F.trim(F.regexp_replace(line, "[^0-9]+", " ")))
+    return F.when(F.size(words) >= least_words, words).otherwise(F.concat(F.array(digits, digits), F.split(line, "")))
+
+
 def _halves(words: Column) -> Column:
     """Hashes of the first and last half, as cut for this length and for one word more."""
     size = F.size(words)
@@ -44,14 +54,14 @@ def one_word_apart(a: Column, b: Column) -> Column:
         (F.size(long) == F.size(short) + 1) & ((first == 0) | added))
 
 
-def _earlier_neighbours(lines: DataFrame, uses: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The first uses of lines that are one word apart from a line used earlier."""
+def _earlier_neighbours(lines: DataFrame, uses: DataFrame, firsts: DataFrame, least_words: int) -> DataFrame:
+    """The first uses of lines that are one word or character apart from a line used earlier."""
     halves = uses.select("key", F.explode("halves").alias("half")).distinct()
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
     possible = (halves.join(stored(shared.select("half"), "shared-halves"), "half").select("key").distinct()
                 .join(firsts, "key").select(F.col("first").alias("line_id")))
     texts = stored(lines.select("line_id", "line").join(possible, "line_id")
-                   .select("line_id", F.split("line", " ").alias("words")), "possible-lines")
+                   .select("line_id", _parts(F.col("line"), least_words).alias("words")), "possible-lines")
 
     place = F.sequence(F.lit(1), F.size("words"))
     without = F.transform(place, lambda i: F.xxhash64(F.concat(
@@ -74,19 +84,23 @@ def _earlier_neighbours(lines: DataFrame, uses: DataFrame, firsts: DataFrame) ->
             .where(one_word_apart(F.col("words"), F.col("other"))).select("line_id").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 10, least_characters: int = 20) -> DataFrame:
     """``record`` (a struct of the input's columns, the text without repeats) and ``removed_lines``.
 
-    A line goes when an earlier line, in the order in which Spark reads the table, equals it or, from ``least_words`` words on,
-    is one changed, added or missing word away.  Lines without a word always stay, as do null
+    A line goes when an earlier line, in the order in which Spark reads the table, equals it or is
+    one changed, added or missing word away.  Of lines with fewer than ``least_words`` words, those
+    of ``least_characters`` or more may differ by one character other than a digit.  Lines without a word always stay, as do null
     texts.  Every input row is returned, also one left without lines; ``docs`` must give the same
     rows in the same order when it is read again, as a stored table does.
     """
-    lines, words = _numbered(docs), F.split("line", " ")
+    lines = _numbered(docs)
+    long = (F.size(F.split("line", " ")) >= least_words) | (F.length("line") >= least_characters)
+    # Within an array of one, so that a line is taken apart once and not at each use of its parts.
+    halves = F.transform(F.array(_parts(F.col("line"), least_words)), _halves)[0]
     uses = stored(lines.select(F.xxhash64("line").alias("key"), "line_id", "doc", "at",
-                               F.when(F.size(words) >= least_words, _halves(words)).alias("halves")), "lines")
+                               F.when(long, halves).alias("halves")), "lines")
     firsts = stored(uses.groupBy("key").agg(F.min("line_id").alias("first"), F.count("*").alias("n")), "first-lines")
-    near = stored(_earlier_neighbours(lines, uses, firsts), "near-lines")
+    near = stored(_earlier_neighbours(lines, uses, firsts, least_words), "near-lines")
     repeated = uses.join(firsts.where("n > 1"), "key").where("line_id <> first").select("doc", "at")
     gone = (repeated.union(uses.join(near, "line_id").select("doc", "at"))
             .groupBy("doc").agg(F.collect_set("at").alias("gone"))

@@ -73,6 +73,15 @@ def test_repeated_lines_go_but_for_the_first(corpus):
                    6: (texts[6], 0), 7: ("", 2)}
 
 
+def test_short_lines_go_when_one_character_differs(corpus):
+    line = "Anheerat by in ofonthhahe er. Erin 12."
+    near = [line.replace(" by", ", by"), line.replace("Erin", "Eran"), line[:-1]]
+    other = [line.replace("by", "of"), line.replace("12", "13"), line + " 1st", line + " 2st", "Chapter 1", "Chapter 7", "Yes, now", "Yes, not",
+             "a b c d e f g h i j k l m n o p q r s t", "abcdefghijklmnopqrst", "smile at the end of it 😀", "smile at the end of 😁"]
+    got = {r.record.doc_id: r.removed_lines for r in drop_repeated_lines(corpus([line, *near, *other])).collect()}
+    assert got == {i: int(0 < i <= len(near)) for i in range(1 + len(near) + len(other))}
+
+
 @pytest.mark.parametrize("crowd", [5_000, 1])
 def test_cut_passages_match_brute_force(corpus, crowd):
     shared = prose(120, 3)
