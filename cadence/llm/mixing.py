@@ -1,66 +1,66 @@
-"""Mixing sources to target weights with proportionally fair scheduling.
+"""Mixing sources to target weights, with exact shares however long the mix is.
 
-Documents of a source form blocks.  With target weight w, block j may not be placed before
-slot floor(j / w) and must be placed before slot ceil((j + 1) / w).  Placing the released
-block with the earliest deadline keeps every source less than one block from its share in
-every prefix of the mix.  Weights are rounded to whole slots of a cycle, so one short cycle is
-scheduled and the corpus follows it over and over.
+Documents of a source form blocks.  The sources are the leaves of a Huffman tree over their
+weights.  Each inner node deals its blocks to its two sides so that, after any number of them,
+each side has its share rounded to a whole block.  The slot of any block then follows from a few
+integer divisions on the way from its source to the root, without a schedule, and every source
+stays within two blocks of its share in every prefix of the mix (mostly within one).
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of one source that a single task ranks.
 _RANKED_TOGETHER = 8_192
-
-
-def slots_per_cycle(weights: Mapping[int, float], cycle: int) -> dict[int, int]:
-    """Whole slots for each source, at least one, that add up to ``cycle``."""
-    total = sum(weights.values())
-    exact = {k: w / total * cycle for k, w in weights.items()}
-    slots = {k: max(1, math.floor(x)) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (slots[k] - exact[k], k))[:max(0, cycle - sum(slots.values()))]:
-        slots[k] += 1
-    while sum(slots.values()) > cycle:  # rounding the smallest up to one took too many
-        slots[max(slots, key=lambda k: (slots[k] - exact[k] if slots[k] > 1 else -1.0, k))] -= 1
+#: Whole units that the weights are divided into, and the least that a source gets.
+_UNITS, _LEAST = 1 << 40, 1 << 20
+
+
+def share_paths(weights: Sequence[float]) -> list[list[tuple[int, int, int]]]:
+    """The way from each source to the root: weight of the node, of its parent, and 1 on the first side, else 0."""
+    total = sum(weights)
+    paths: list[list[tuple[int, int, int]]] = [[] for _ in weights]
+    nodes = [(max(_LEAST, round(w / total * _UNITS)), k, [k]) for k, w in enumerate(weights)]
+    heapq.heapify(nodes)
+    while len(nodes) > 1:
+        (a, k, first), (b, _, second) = heapq.heappop(nodes), heapq.heappop(nodes)
+        for own, side, leaves in ((a, 1, first), (b, 0, second)):
+            for leaf in leaves:
+                paths[leaf].append((own, a + b, side))
+        heapq.heappush(nodes, (a + b, k, first + second))
+    return paths
+
+
+def slot_of(path: list[tuple[int, int, int]], nth: int) -> int:
+    """The slot of a source's block number ``nth``, both counted from 0."""
+    for own, both, side in path:
+        nth = (both * (2 * nth + 1) - side) // (2 * own)
+    return nth
+
+
+def blocks_within(path: list[tuple[int, int, int]], slots: int) -> int:
+    """How many of the first ``slots`` slots a source has."""
+    for own, both, side in reversed(path):
+        # Half a block is rounded up on the first side and down on the other.
+        slots = (2 * own * slots + both - 1 + side) // (2 * both)
     return slots
 
 
-def schedule_cycle(slots: Mapping[int, int]) -> dict[int, list[int]]:
-    """The slots of one cycle given to each source, earliest deadline first."""
-    cycle = sum(slots.values())
-    release = lambda k, j: j * cycle // slots[k]
-    waiting = [(0, k, 0) for k in slots]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []
-    given: dict[int, list[int]] = {k: [] for k in slots}
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, k, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * cycle // slots[k]), k, j))
-        _, k, j = heapq.heappop(ready)
-        given[k].append(slot)
-        if j + 1 < slots[k]:
-            heapq.heappush(waiting, (release(k, j + 1), k, j + 1))
-    return given
-
-
-def _end(n: int, slots: list[int], cycle: int, block: int) -> int:
-    """The position after the last of a source's first ``n`` documents."""
-    blocks, rest = divmod(n - 1, block)
-    return (blocks // len(slots) * cycle + slots[blocks % len(slots)]) * block + rest + 1
-
-
-def _placed(end: int, slots: list[int], cycle: int, block: int) -> int:
-    """How many documents of a source have positions below ``end``."""
-    full, rest = divmod(end, cycle * block)
-    return full * len(slots) * block + sum(min(block, max(0, rest - s * block)) for s in slots)
+def _ranked(rows: DataFrame, keys: list[str], part: Column, order: list[str]) -> DataFrame:
+    """Rows with their ``rank`` among those of equal ``keys``, by ``part`` and then ``order``, and their number ``among``."""
+    rows = rows.withColumn("part", part)
+    group = Window.partitionBy(*keys)
+    parts = rows.groupBy(*keys, "part").count().select(
+        *keys, "part", (F.sum("count").over(group.orderBy("part")) - F.col("count")).alias("before"),
+        F.sum("count").over(group).alias("among"))
+    return (rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys, "part").orderBy(*order)) - 1)
+            .join(parts, [*keys, "part"])
+            .withColumn("rank", F.col("rank") + F.col("before")).drop("part", "before"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -75,9 +75,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
     ``weights`` names target shares by source; a source it leaves out weighs its share of the
     documents.  Without it a source of n documents weighs n ** ``flatten``, so large sources give
-    way a little.  A null source is a source of its own.  Sources too small for one slot of
-    the cycle share a pool (null in ``mix_source``, with ``pooled`` true).  ``docs`` must give
-    the same rows in the same order when it is read again.
+    way a little.  A null source is a source of its own.  Sources with fewer than two in
+    ``cycle`` documents share a pool (null in ``mix_source``, with ``pooled`` true), over which each
+    of them is spread evenly.  ``docs`` must give the same rows in the same order when it is read again.
     """
     total = docs.count()
     weights = weights or {}
@@ -91,15 +91,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     if small:
         pools.append((None, small))
         target.append(share(small))
-    slots = schedule_cycle(slots_per_cycle({k: max(w, 1e-12) for k, w in enumerate(target)},
-                                           cycle)) if pools else {}
-    end = max([0, *(_end(n, slots[k], cycle, block) for k, (_, n) in enumerate(pools))])
-    plan = [(k, s, n, min(max_passes * n, _placed(end, slots[k], cycle, block)), slots[k])
-            for k, (s, n) in enumerate(pools)]
+    paths = share_paths([max(w, 1e-12) for w in target])
+    last = [(slot_of(path, (n - 1) // block), (n - 1) % block) for path, (_, n) in zip(paths, pools)]
+    full, rest = max(last, default=(0, 0))  # the mix ends with this slot and this place in it
+    placed = [blocks_within(path, full) * block + (rest + 1) * (blocks_within(path, full + 1) - blocks_within(path, full))
+              for path in paths]
+    plan = [(k, s, n, min(max_passes * n, placed[k]), paths[k]) for k, (s, n) in enumerate(pools)]
     spark = docs.sparkSession
-    # At most ``cycle`` rows and slots, whatever the size of the corpus.
+    # At most half of ``cycle`` rows and those that the caller names, whatever the size of the corpus.
     table = F.broadcast(spark.createDataFrame(
-        plan, "pool int, pool_source string, n long, placed long, slots array<int>"))
+        plan, "pool int, pool_source string, n long, placed long, path array<struct<own: long, both: long, side: int>>"))
     own = F.broadcast(spark.createDataFrame([(k, s) for k, (s, _) in enumerate(pools[:len(large)])],
                                             "own_pool int, own_source string"))
 
@@ -107,21 +108,27 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     pooled = (rows.join(own, F.col("record.source").eqNullSafe(F.col("own_source")), "left")
               .withColumn("pool", F.coalesce("own_pool", F.lit(len(large))))
               .join(table, "pool")
-              .withColumn("draw", F.xxhash64(F.lit(seed), "place"))
-              .withColumn("part", F.pmod(F.shiftright("draw", 20), F.ceil(F.col("n") / _RANKED_TOGETHER))))
-    parts = (pooled.groupBy("pool", "part").count()
-             .select("pool", "part", (F.sum("count").over(Window.partitionBy("pool").orderBy("part"))
-                                      - F.col("count")).alias("before")))
-    ranked = (pooled.withColumn("rank", F.row_number().over(
-        Window.partitionBy("pool", "part").orderBy("draw", "place")) - 1)
-        .join(parts, ["pool", "part"])
-        .withColumn("rank", F.col("rank") + F.col("before")))
+              .withColumn("draw", F.xxhash64(F.lit(seed), "place")))
+    shuffled = lambda n: F.pmod(F.shiftright("draw", 20), F.ceil(n / _RANKED_TOGETHER))
+    ranked = _ranked(pooled.where(F.col("pool") < len(large)), ["pool"], shuffled(F.col("n")), ["draw", "place"])
+    if small:
+        # Each source's documents are due at even distances, from a start of its own.
+        name = F.coalesce(F.concat(F.lit("="), "record.source"), F.lit(""))
+        own_rank = _ranked(pooled.where(F.col("pool") == len(large)).withColumn("name", name), ["pool", "name"],
+                           shuffled(F.lit(2 * total / cycle)), ["draw", "place"])
+        start = F.pmod(F.xxhash64(F.lit(seed), "name"), F.lit(1 << 20)) / (1 << 20)
+        due = own_rank.withColumn("due", (F.col("rank") + start) / F.col("among")).drop("name", "rank", "among")
+        ranked = ranked.unionByName(_ranked(
+            due, ["pool"], F.floor(F.col("due") * F.ceil(F.col("n") / _RANKED_TOGETHER)),
+            ["due", "draw", "place"]).drop("due"))
     again = F.floor((F.col("placed") - 1 - F.col("rank")) / F.col("n"))
     used = ranked.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), again)))
     turn = F.col("rank") + F.col("pass") * F.col("n")
     nth = F.floor(turn / block)
-    held = F.size("slots")
-    slot = F.floor(nth / held) * cycle + F.element_at("slots", (nth % held + 1).cast("int"))
+    # As ``slot_of``; the products need more than 64 bits.
+    slot = F.aggregate("path", nth, lambda n, step: F.call_function(
+        "div", step["both"].cast("decimal(13,0)") * (2 * n + 1).cast("decimal(20,0)") - step["side"],
+        (2 * step["own"]).cast("decimal(14,0)")))
     return used.select("record", F.col("pool_source").alias("mix_source"),
                        (F.col("pool") == len(large)).alias("pooled"), F.col("pass").cast("int").alias("pass"),
                        (slot * block + turn % block).alias("position"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from made_up_texts import ODD, prose
 
-from cadence.llm.mixing import mix_sources, schedule_cycle, slots_per_cycle
+from cadence.llm.mixing import blocks_within, mix_sources, share_paths, slot_of
 from cadence.llm.near_documents import link_documents
 from cadence.llm.near_vectors import link_vectors
 from cadence.llm.repeated_lines import drop_repeated_lines
@@ -133,14 +133,25 @@ def test_shards_hold_every_row_once(corpus):
     assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
 
 
-def test_schedule_stays_within_one_block_of_the_weights():
-    for weights in ({0: 0.5, 1: 0.3, 2: 0.2}, {0: 10, **{k: 1 for k in range(1, 11)}}, {0: 1}):
-        slots = slots_per_cycle(weights, 120)
-        given = schedule_cycle(slots)
-        assert sorted(s for own in given.values() for s in own) == list(range(120))
-        for k, own in given.items():
-            placed = np.cumsum(np.isin(np.arange(120), own))
-            assert np.abs(placed - np.arange(1, 121) * slots[k] / 120).max() < 1
+def test_slots_stay_within_one_block_of_the_weights():
+    for weights in ([0.5, 0.3, 0.2], [10] + [1] * 10, [1], [1] * 20, [3 ** 0.5, 2, 0.1, 0.01]):
+        paths = share_paths(weights)
+        given = [[slot_of(path, j) for j in range(blocks_within(path, 3_000))] for path in paths]
+        assert sorted(s for own in given for s in own) == list(range(3_000))
+        for weight, path, own in zip(weights, paths, given):
+            placed, share = np.cumsum(np.isin(np.arange(3_000), own)), weight / sum(weights)
+            assert np.abs(placed - np.arange(1, 3_001) * share).max() < 1
+            assert all(abs(blocks_within(path, n) - n * share) < 1 for n in (10 ** 6, 10 ** 9 + 7))
+
+
+def test_mix_spreads_small_sources_evenly(corpus):
+    sources = ["big"] * 2_000 + [f"s{i % 50}" for i in range(1_000)]
+    rows = mix_sources(corpus(["t"] * 3_000, sources=sources), cycle=100, max_passes=1).collect()
+    assert sorted(r.record.doc_id for r in rows) == list(range(3_000)) and len({r.position for r in rows}) == 3_000
+    order = [r.record.source for r in sorted(rows, key=lambda r: r.position) if r.pooled]
+    assert len(order) == 1_000
+    for end in range(50, 1_000, 50):
+        assert all(abs(order[:end].count(f"s{i}") - end / 50) <= 2 for i in range(50))
 
 
 def test_mix_places_every_document_and_keeps_the_weights(corpus):
