@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import md5_hex, seeded_choice, track_id
 from cadence.operators.ranking import top_n
+from cadence.operators.split import training_statistics
 
 # Shapes of a single-letter search pattern, by draw number.
 PATTERN_SHAPES = ["%{}", "{}%", "%{}%"]
@@ -193,3 +194,51 @@ def ranked_matches(items: DataFrame, max_offset: int, by: Sequence[str] = ()) ->
     matches = matched_patterns(distinct_items(items))
     return top_n(matches, [F.col("uri").asc()], max_offset + 1, by=[*by, "pattern", "item_type"],
                  rank_col="match_rank")
+
+
+def genre_shelves(items: DataFrame, draws: DataFrame, max_offset: int = 20) -> DataFrame:
+    """For every genre, the items that the draws find in it: ``genre, uri, item_type, name``.
+
+    The first ``max_offset + 1`` matches of each genre, pattern and type are ranked and joined to
+    the draws on pattern, type and place, so draws and items are never paired up.  Genres are
+    compared in lower case; an item found by several draws appears once.
+    """
+    by_genre = items.where(F.col("genre").isNotNull()).withColumn("genre", F.lower("genre"))
+    places = draws.select("pattern", "item_type", (F.col("offset") + 1).alias("match_rank")).distinct()
+    return (ranked_matches(by_genre, max_offset, by=["genre"])
+            .join(places, ["pattern", "item_type", "match_rank"], "left_semi")
+            .select("genre", "uri", "item_type", "name").distinct())
+
+
+def market_playlists(liked: DataFrame, items: DataFrame, num_songs: int = 10, seed: int = 42) -> DataFrame:
+    """For every market and tag, up to ``num_songs`` liked tracks: ``market, tag, track, artist, uri``.
+
+    ``liked`` holds ``track, artist, uri``, each track once, however many markets list it.  A track is
+    then dealt out to its markets and tags, and every task keeps only its best ``num_songs`` of each.
+    """
+    tags = F.array_compact(F.array(F.when(F.col("is_new"), F.lit("new")), F.when(F.col("is_hipster"), F.lit("hipster"))))
+    offers = distinct_items(items, ["track"]).select(
+        track_id("uri").alias("uri"), F.array_compact(F.array_distinct("markets")).alias("markets"), tags.alias("tags"))
+    listed = (liked.join(offers, "uri").select("track", "artist", "uri", "tags", F.explode("markets").alias("market"))
+              .select("track", "artist", "uri", "market", F.explode("tags").alias("tag")))
+    order = [md5_hex(seed, F.col("uri")).asc(), F.col("uri").asc(), F.col("track").asc(), F.col("artist").asc()]
+    return top_n(listed, order, num_songs, by=["market", "tag"]).select("market", "tag", "track", "artist", "uri")
+
+
+def similar_tracks(favourites: DataFrame, pool: DataFrame, features: Sequence[str], n: int = 10) -> DataFrame:
+    """For each favourite, the ``n`` tracks of ``pool`` whose features lie closest to its own.
+
+    Features are z-scored over the pool; distances are Euclidean, and equal ones go by ``uri``.  The track
+    whose ``uri`` is the favourite's ``track_id`` is left out.  ``favourites`` must be few (the labelled
+    tracks are, by their parameter), since they are broadcast; every task then keeps its own ``n``
+    closest tracks per favourite, and only those are shuffled.
+    """
+    stats = training_statistics(pool, features, flag=None)
+    scaled = lambda df, keep, name: df.select(*keep, F.array(
+        *[(F.col(f).cast("double") - F.lit(m)) / F.lit(s) for f, (m, s) in stats.items()]).alias(name))
+    wanted = scaled(favourites, ["track_artist", "track_id"], "wanted")
+    apart = sum(((F.get("given", F.lit(i)) - F.get("wanted", F.lit(i))) ** 2 for i in range(len(features))), F.lit(0.0))
+    pairs = (scaled(pool, ["uri", "track", "artist"], "given").crossJoin(F.broadcast(wanted))
+             .where(~F.col("uri").eqNullSafe(F.col("track_id"))).withColumn("distance", F.sqrt(apart)))
+    closest = top_n(pairs, [F.col("distance").asc(), F.col("uri").asc()], n, by=["track_artist"])
+    return closest.select("track_artist", "rank", "uri", "track", "artist", "distance")

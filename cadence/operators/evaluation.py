@@ -27,6 +27,21 @@ def soft_vote(df: DataFrame, probability_cols: Sequence[str], probability: str =
             .withColumn(prediction, (F.col(probability) > F.lit(0.5)).cast("int")))
 
 
+def vote_classes(df: DataFrame, probability_cols: Sequence[str], classes: Sequence[str],
+                 probability: str = "probability", prediction: str = "prediction") -> DataFrame:
+    """Soft voting over any number of classes, from one array of class probabilities per member.
+
+    The class with the greatest mean wins, the first one of equals.
+    """
+    total = F.col(probability_cols[0])
+    for column in probability_cols[1:]:
+        total = F.zip_with(total, F.col(column), lambda a, b: a + b)
+    voted = df.withColumn("_total", total).withColumn("_best", F.array_max("_total"))
+    place = F.array_position("_total", F.col("_best")).cast("int")
+    return (voted.withColumn(prediction, F.element_at(F.array(*map(F.lit, classes)), place))
+            .withColumn(probability, F.col("_best") / len(probability_cols)).drop("_total", "_best"))
+
+
 def keep_liked(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
     """Candidates predicted as class 1."""
     return scored.where(F.col(prediction) == 1)

@@ -41,7 +41,7 @@ def load_history(spark: SparkSession, paths: str | Sequence[str], file_format: s
     All files form one table (a year spread over several files is one group).
     With ``by_year`` plays without a timestamp are dropped, since they have no
     year.  ``columns=None`` keeps every input field.  ``export`` describes the files
-    (``field_names``, ``listener_id``), see :func:`cadence.sources.read_history_files`.
+    (``field_names``, ``listener_id``, ``account_folders``), see :func:`cadence.sources.read_history_files`.
     """
     plays = read_history_files(spark, paths, file_format, **export)
     clean = plays_by_year(plays) if by_year else drop_unnamed_plays(plays)

@@ -14,6 +14,7 @@ how they are partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def with_split(df: DataFrame, key: str, train_size: float = 0.82, seed: int = 42
     within = Window.partitionBy("_bucket").orderBy("_digest", F.col(key))
     ranked = (hashed.join(F.broadcast(offsets), "_bucket")
               .withColumn("_rank", F.col("_offset") + F.row_number().over(within)))
-    n_train = F.floor(F.lit(float(train_size)) * F.col("_n"))
+    # A decimal, since 0.82 * 150 as doubles falls just short of 123.
+    n_train = F.floor(F.lit(Decimal(str(train_size))) * F.col("_n"))
     return (ranked.withColumn(flag, F.col("_rank") <= n_train)
             .drop("_digest", "_bucket", "_offset", "_n", "_rank"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import track_id
 from cadence.operators import catalog, lookups
-from cadence.plans import tables
+from cadence.plans import tables, written
 
 # Defaults of the catalogue searches.
 PLAYLIST_GENRE = "synthwave"
@@ -87,3 +87,24 @@ def rule_playlist(spark: SparkSession, tables_dir: str, num_songs: int = NUM_SON
     pool = genre_candidates(spark, tables_dir, genre, **filters)
     liked = pool.where((F.col("energy") > 0.5) & (F.col("danceability") > 0.5))
     return catalog.pick_playlist(liked, num_songs, seed)
+
+
+def random_draws(spark: SparkSession, tables_dir: str, n: int = DRAWS, seed: int = SEED,
+                 types: Sequence[str] = ("track",), offset_min: int = 0, offset_max: int = 20) -> DataFrame:
+    """Seeded search draws, each with the number of catalogue items that match its pattern and type."""
+    draws = catalog.random_draws(spark, n, seed, types, offset_min, offset_max)
+    items = catalog.distinct_items(tables.catalog_items(spark, tables_dir), types)
+    matches = catalog.matched_patterns(items).groupBy("pattern", "item_type").agg(F.count(F.lit(1)).alias("matches"))
+    return (draws.join(matches, ["pattern", "item_type"], "left")
+            .select("draw_id", "pattern", "item_type", "offset", F.coalesce("matches", F.lit(0)).alias("matches")))
+
+
+def discovery_shelves(spark: SparkSession, tables_dir: str, n: int = DRAWS, seed: int = SEED) -> DataFrame:
+    """For every genre, a shelf of randomly drawn tracks, albums and artists."""
+    draws = catalog.random_draws(spark, n, seed, ["track", "album", "artist"], 0, 20)
+    return catalog.genre_shelves(tables.catalog_items(spark, tables_dir), draws, 20)
+
+
+def written_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidates, written once per session for jobs that read them several times."""
+    return written.once(spark, tables_dir, "candidates", lambda: candidates(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cadence.operators import history
 from cadence.plans import tables
-from cadence.schemas import PLAYS
+from cadence.schemas import EXPORT_FIELD_NAMES, PLAYS
 from cadence.session import run_dir
 from cadence.sources import read_csv_table, write_csv_table, write_parquet_table
 
@@ -24,6 +24,16 @@ def ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(clean.schema).parquet(path)
 
 
+def import_raw_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Load untouched export files, one folder per account named by its id, into a clean table of plays.
+
+    The result has the columns and rows of :func:`ingest_history`.  A file that can't be read fails.
+    """
+    clean = history.load_history(spark, exports_dir, field_names=EXPORT_FIELD_NAMES, account_folders=True)
+    path = write_parquet_table(clean, run_dir(spark, "imported_plays"))
+    return spark.read.schema(clean.schema).parquet(path)
+
+
 def ingest_history_by_year(spark: SparkSession, tables_dir: str, file_format: str = "parquet") -> DataFrame:
     """Split named plays by UTC calendar year, one folder per year with every input field.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import track_key
-from cadence.operators import listening, sketches
-from cadence.operators.popularity import ARTIST, KEY, drop_unnamed_plays
+from cadence.operators import listening, recommend, sequences, sketches
+from cadence.operators.popularity import ARTIST, KEY, drop_unnamed_plays, play_counts
 from cadence.plans import lookup_jobs, tables
+from cadence.session import run_dir
+from cadence.sources import write_parquet_table
 
 # Audio fields summarised by the quartile job.
 QUARTILE_FEATURES = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness",
@@ -116,3 +118,24 @@ def skip_rate_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listening_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays, listeners and time played per UTC hour of day."""
     return listening.listening_by_hour(tables.plays(spark, tables_dir))
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Every listener's sessions: when each began and ended, and how much was played."""
+    return sequences.listening_sessions(tables.plays(spark, tables_dir), gap_minutes)
+
+
+def up_next(spark: SparkSession, tables_dir: str, topn: int = 10, gap_minutes: int = 30) -> DataFrame:
+    """The tracks that listeners most often play right after each track."""
+    return sequences.next_tracks(tables.plays(spark, tables_dir), topn, gap_minutes)
+
+
+def recommend_from_listeners(spark: SparkSession, tables_dir: str, num_songs: int = 10) -> DataFrame:
+    """For every listener, tracks that they never played but listeners with similar taste do.
+
+    The rated plays are written once; fitting and ranking read them many times.
+    """
+    counts = play_counts(tables.plays(spark, tables_dir), by=["listener_id"])
+    rated = recommend.rate_plays(counts)
+    path = write_parquet_table(rated, run_dir(spark, "rated_plays"))
+    return recommend.recommend_unplayed(spark.read.schema(rated.schema).parquet(path), num_songs)

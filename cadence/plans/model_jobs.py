@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cadence.functions import track_id
 from cadence.operators import catalog, evaluation, model, split
-from cadence.plans import catalog_jobs, lookup_jobs, written
+from cadence.plans import catalog_jobs, lookup_jobs, tables, written
 from cadence.schemas import MODEL_FEATURES
 from cadence.session import run_dir
+from cadence.sources import write_parquet_table
 
 KEY = "track_artist"
 TRAIN_SIZE = 0.82
@@ -129,6 +130,41 @@ def build_playlist(spark: SparkSession, tables_dir: str, num_songs: int = 10,
     return catalog.pick_playlist(evaluation.keep_liked(scored), num_songs, seed)
 
 
+def market_playlists(spark: SparkSession, tables_dir: str, num_songs: int = 10, seed: int = SEED) -> DataFrame:
+    """For every market, playlists of new and of little-known tracks that the ensemble predicts are liked."""
+    fitted_model, _ = fitted(spark, tables_dir)
+    items = tables.catalog_items(spark, tables_dir)
+    tagged = items.where("is_new or is_hipster").select(track_id("uri").alias("uri"))
+    pool = catalog_jobs.written_candidates(spark, tables_dir).join(tagged, "uri", "left_semi")
+    liked = evaluation.keep_liked(model.score(fitted_model, pool, keep=["track", "artist", "uri"]))
+    return catalog.market_playlists(liked.select("track", "artist", "uri"), items, num_songs, seed)
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For each of the most-played tracks of the training table, the closest catalogue tracks by audio character."""
+    favourites = lookup_jobs.written_training_table(spark, tables_dir).where("popularity = 1")
+    return catalog.similar_tracks(favourites, catalog_jobs.written_candidates(spark, tables_dir), MODEL_FEATURES, n)
+
+
+def predict_genres(spark: SparkSession, tables_dir: str, rows_per_partition: int = 20_000, **params) -> DataFrame:
+    """The genre of catalogue tracks, predicted from their audio features.
+
+    The ensemble is trained on 82 % of the tracks whose genre is known.  All others are predicted: the
+    held-out ones, whose ``genre`` shows how good the model is, and those without a genre.  ``params``
+    go to the ensemble (``trees``, ``max_iter``, ...).
+    """
+    pool = catalog_jobs.written_candidates(spark, tables_dir)
+    known = split.with_split(pool.where(F.col("genre").isNotNull()), "uri", TRAIN_SIZE, SEED)
+    path = write_parquet_table(known, run_dir(spark, "genre_training"))
+    known = spark.read.schema(known.schema).parquet(path)
+    train = known.where("is_train")
+    partitions = 1 + train.count() // rows_per_partition
+    fitted_model = model.fit_ensemble(train, MODEL_FEATURES, "genre", order_by="uri", layout_partitions=partitions, **params)
+    unseen = known.where("not is_train").drop("is_train").unionByName(pool.where(F.col("genre").isNull()))
+    return (model.predict_class(fitted_model, unseen, keep=["uri", "genre"])
+            .select("uri", "genre", F.col("prediction").alias("predicted_genre"), "probability"))
+
+
 def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Soft voting checked with stand-in member probabilities: energy and danceability."""
     training = lookup_jobs.written_training_table(spark, tables_dir)

@@ -12,6 +12,15 @@ from cadence.plans import (catalog_jobs, chart_jobs, history_jobs, label_jobs, l
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "import_raw_exports": history_jobs.import_raw_exports,
+    "listening_sessions": listener_jobs.listening_sessions,
+    "up_next": listener_jobs.up_next,
+    "recommend_from_listeners": listener_jobs.recommend_from_listeners,
+    "similar_tracks": model_jobs.similar_tracks,
+    "market_playlists": model_jobs.market_playlists,
+    "predict_genres": model_jobs.predict_genres,
+    "discovery_shelves": catalog_jobs.discovery_shelves,
+    "random_draws": catalog_jobs.random_draws,
     "skip_rate_by_track": listener_jobs.skip_rate_by_track,
     "listening_by_hour": listener_jobs.listening_by_hour,
     "playlists_per_listener": listener_playlist_jobs.playlists_per_listener,

@@ -113,6 +113,9 @@ TRACK_ANALYSIS = T.StructType([
     T.StructField("segments", T.ArrayType(SEGMENT)),
 ])
 
+# Fields of a play that the service's own export files name differently.
+EXPORT_FIELD_NAMES = {"spotify_track_uri": "track_uri"}
+
 TABLES = {
     "plays": PLAYS,
     "catalog_items": CATALOG_ITEMS,

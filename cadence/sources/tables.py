@@ -53,13 +53,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 def read_history_files(spark: SparkSession, paths: str | Sequence[str],
                        file_format: str = "json", field_names: Mapping[str, str] | None = None,
-                       listener_id: int | None = None) -> DataFrame:
+                       listener_id: int | None = None, account_folders: bool = False) -> DataFrame:
     """Read play-history export files with the declared plays schema.
 
     ``field_names`` maps an export's own field names to those of the schema (for
     example the name a service gives to the track's URI).  ``listener_id`` is the
-    account the files belong to, for exports that don't say.  A play without a
-    ``source_file`` gets the name of the file it came from.
+    account the files belong to, for exports that don't say; with ``account_folders``
+    it is the name of the folder that holds the file (``123`` or ``listener_id=123``), at
+    any depth below the paths.  A play without a ``source_file`` gets the name of the file
+    it came from.
 
     ``json``: each file is a (possibly pretty-printed) JSON array of plays, so
     ``multiLine`` is required; such files are not splittable and parallelism
@@ -74,6 +76,10 @@ def read_history_files(spark: SparkSession, paths: str | Sequence[str],
         raise ValueError(f"not fields of a play: {sorted(unknown)}")
     fields = T.StructType([T.StructField(own.get(f.name, f.name), f.dataType) for f in PLAYS.fields])
     reader = spark.read.schema(fields).option("ignoreCorruptFiles", "false")
+    account = F.lit(listener_id)
+    if account_folders:
+        reader = reader.option("recursiveFileLookup", "true")
+        account = F.regexp_extract("_metadata.file_path", "([^/=]+)/[^/]+$", 1)
     if file_format == "json":
         plays = reader.option("multiLine", "true").option("mode", "FAILFAST").json(paths)
     elif file_format == "parquet":
@@ -83,7 +89,7 @@ def read_history_files(spark: SparkSession, paths: str | Sequence[str],
     else:
         raise ValueError(f"unsupported history format: {file_format!r}")
     filled = {"source_file": F.coalesce("source_file", F.col("_metadata.file_name")),
-              "listener_id": F.coalesce("listener_id", F.lit(listener_id).cast("long"))}
+              "listener_id": F.coalesce("listener_id", account.cast("long"))}
     return plays.select(*[filled.get(name, F.col(own.get(name, name))).alias(name) for name in PLAYS.names])
 
 

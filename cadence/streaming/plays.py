@@ -32,14 +32,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cadence.functions import track_key, utc_date
 from cadence.operators import lookups, ranking
 from cadence.operators.popularity import ARTIST, KEY, TITLE
+from cadence.operators.sequences import PLAY_IDENTITY
 from cadence.schemas import PLAYS
 
 # Columns of the clean plays table.
 CLEAN_COLUMNS = ["ts", "listener_id", TITLE, ARTIST, "track_uri", "source_file"]
 
-# Columns that identify one play across copies and resent files.
-PLAY_IDENTITY = ["listener_id", "ts", "track_uri", TITLE, "ms_played"]
-
 
 def read_play_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
                      file_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators import listener_models, model
+from cadence.operators import catalog, listener_models, model
+from cadence.operators.evaluation import vote_classes
 from cadence.plans import catalog_jobs, listener_playlist_jobs, lookup_jobs, model_jobs
 from cadence.schemas import MODEL_FEATURES
 
@@ -155,3 +157,72 @@ def test_listener_model_parameters_match_brute_force(spark):
             assert np.allclose(p[f"mu_{c}"], z[y == c].mean(axis=0), atol=1e-9)
             assert np.allclose(p[f"var_{c}"], np.maximum(z[y == c].var(axis=0), listener_models.VARIANCE_FLOOR),
                                atol=1e-9)
+
+
+def test_a_class_is_voted_for_by_the_members_mean(spark):
+    rows = spark.createDataFrame([(1, [0.2, 0.5, 0.3], [0.2, 0.1, 0.7]), (2, [0.4, 0.4, 0.2], [0.4, 0.4, 0.2])],
+                                 "id int, a array<double>, b array<double>")
+    got = {r.id: (r.prediction, r.probability) for r in vote_classes(rows, ["a", "b"], ["x", "y", "z"]).collect()}
+    assert got == {1: ("z", pytest.approx(0.5)), 2: ("x", pytest.approx(0.4))}
+
+
+def _tracks(spark, n, genre_of, danceability_of):
+    """Made-up candidates whose other features are noise."""
+    draw = random.Random(3)
+    rows = [(f"t{i:04}", genre_of(i), danceability_of(i), *[draw.random() for _ in MODEL_FEATURES[1:]]) for i in range(n)]
+    return spark.createDataFrame(rows, ["uri", "genre", *MODEL_FEATURES])
+
+
+def test_text_targets_with_several_classes_are_learned_and_saved(spark, scratch_dir):
+    names = ["ambient", "funk", "\u00e9lectro"]
+    tracks = _tracks(spark, 360, lambda i: names[i % 3], lambda i: i % 3 + random.Random(i).random() / 3)
+    train, rest = tracks.where("uri < 't0240'"), tracks.where("uri >= 't0240'")
+    fitted = model.fit_ensemble(train, target="genre", order_by="uri", layout_partitions=2, trees=20, max_iter=100)
+    got = model.predict_class(model.load_model(model.save_model(fitted, scratch_dir)), rest, keep=["uri", "genre"]).collect()
+    assert len(got) == 120 and sum(r.genre == r.prediction for r in got) >= 108
+    assert all(1 / 3 <= r.probability <= 1 for r in got)
+    with pytest.raises(ValueError, match="single"):
+        model.fit_ensemble(tracks.where("genre = 'funk'"), target="genre")
+
+
+def test_unknown_and_held_out_genres_are_predicted(spark, tables_dir):
+    pool = {r.uri: r.genre for r in catalog_jobs.candidates(spark, tables_dir).collect()}
+    rows = model_jobs.predict_genres(spark, tables_dir, trees=5, max_iter=20).collect()
+    known = [u for u, g in pool.items() if g is not None]
+    by_digest = sorted(known, key=lambda u: hashlib.md5(f"42:{u}".encode()).hexdigest())
+    trained = set(by_digest[:82 * len(known) // 100])
+    assert {r.uri: r.genre for r in rows} == {u: g for u, g in pool.items() if u not in trained}
+    assert {r.predicted_genre for r in rows} <= {pool[u] for u in trained}
+
+
+def test_similar_tracks_equal_measuring_every_pair(spark, tables_dir):
+    pool = catalog_jobs.candidates(spark, tables_dir)
+    twins = pool.limit(30).withColumn("uri", F.concat(F.lit("twin "), "uri"))  # ties in distance
+    pool = pool.unionByName(twins)
+    wanted = lookup_jobs.written_training_table(spark, tables_dir).where("popularity = 1").limit(40)
+    got = sorted(map(tuple, catalog.similar_tracks(wanted, pool, MODEL_FEATURES, 10).select("track_artist", "rank", "uri", "distance").collect()))
+    rows = pool.collect()
+    features = np.array([[r[f] for f in MODEL_FEATURES] for r in rows], dtype=float)
+    mean, spread = features.mean(axis=0), features.std(axis=0)
+    expected = []
+    for w in wanted.collect():
+        apart = (((features - [w[f] for f in MODEL_FEATURES]) / spread) ** 2).sum(axis=1) ** 0.5
+        near = sorted((round(d, 9), r.uri) for d, r in zip(apart, rows) if r.uri != w.track_id)[:10]
+        expected += [(w.track_artist, i, uri, pytest.approx(d, abs=1e-6)) for i, (d, uri) in enumerate(near, 1)]
+    assert got == sorted(expected, key=lambda r: r[:2])
+
+
+def test_market_playlists_hold_the_liked_tracks_of_each_market(spark, tables_dir):
+    got = model_jobs.market_playlists(spark, tables_dir).collect()
+    scores = {r.uri for r in model_jobs.score_catalog(spark, tables_dir).where("prediction = 1").collect()}
+    offers = {}
+    for item in spark.read.parquet(f"{tables_dir}/catalog_items.parquet").where("item_type = 'track'").collect():
+        uri = item.uri.split(":")[-1]
+        for market in item.markets or [] if uri in scores else []:
+            for tag, on in (("new", item.is_new), ("hipster", item.is_hipster)):
+                if on:
+                    offers.setdefault((market, tag), set()).add(uri)
+    digest = lambda uri: hashlib.md5(f"42:{uri}".encode()).hexdigest()
+    assert {(r.market, r.tag, r.uri) for r in got} == {
+        (*key, uri) for key, uris in offers.items() for uri in sorted(uris, key=digest)[:10]}
+    assert len(got) == len({(r.market, r.tag, r.uri) for r in got}) > 0

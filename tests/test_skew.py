@@ -97,8 +97,8 @@ def test_listen_count_join_splits_the_hot_track(skew_session, skewed_tables):
     assert [r[0] for r in hot.select("track_listen_count").distinct().collect()] == [expected]
 
 
-def test_listener_profile_join_splits_the_hot_track(skew_session, skewed_tables):
+def test_listener_profile_joins_one_row_per_listener_and_track(skew_session, skewed_tables):
     profile = listener_jobs.listener_audio_profile(skew_session, skewed_tables)
-    rows = profile.collect()
-    assert sum(r.plays for r in rows) == 150_000
-    assert "skew=true" in profile._jdf.queryExecution().executedPlan().toString()
+    assert sum(r.plays for r in profile.collect()) == 150_000
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [listener_id" in plan[plan.index("Join"):]

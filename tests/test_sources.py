@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,29 @@ def test_repeated_rows_tell_null_places_and_microseconds_apart(spark):
             base | {"ts": at}, base | {"ts": at.replace(microsecond=2)}, base]
     result = validate_history(spark.createDataFrame([tuple(r.values()) for r in rows], PLAYS)).first()
     assert (result.rows, result.repeated_rows, result.no_ts) == (7, 1, 5)
+
+
+def _write_export(folder, account, text):
+    os.makedirs(f"{folder}/{account}", exist_ok=True)
+    with open(f"{folder}/{account}/history.json", "w", encoding="utf-8") as file:
+        file.write(text)
+
+
+def test_untouched_exports_take_the_account_from_their_folder(spark, scratch_dir):
+    # Made-up exports of two accounts, with the service's own field names.
+    play = {"ts": "2023-05-01T10:00:00.123456Z", TITLE: " \"Song\",\n 'é' ", "master_metadata_album_artist_name": "",
+            "spotify_track_uri": "lib:track:abc", "ip_addr": "unknown field"}
+    _write_export(scratch_dir, "7", json.dumps([play, play | {TITLE: None}], indent=2))
+    _write_export(scratch_dir, "listener_id=8", json.dumps([play | {"ts": "2023-05-01T10:00:00Z", "spotify_track_uri": None}]))
+    rows = sorted(history_jobs.import_raw_exports(spark, scratch_dir).collect(), key=lambda r: r.listener_id)
+    assert [(r.listener_id, r.ts.microsecond, r.track_uri, r.source_file) for r in rows] == [
+        (7, 123456, "lib:track:abc", "history.json"), (8, 0, None, "history.json")]
+    assert {(r[TITLE], r.master_metadata_album_artist_name) for r in rows} == {(play[TITLE], "")}
+
+
+@pytest.mark.parametrize("broken", ['[{"ts": "2023-05-01T10:00:00Z", ', '[{"ts": "yesterday"}]', "not json"])
+def test_broken_exports_fail(spark, scratch_dir, broken):
+    # Deliberately corrupted made-up files.
+    _write_export(scratch_dir, "7", broken)
+    with pytest.raises(Exception, match="(?i)malformed|corrupt|parse|json"):
+        history_jobs.import_raw_exports(spark, scratch_dir)
