@@ -146,12 +146,14 @@ def similar_tracks(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     return catalog.similar_tracks(favourites, catalog_jobs.written_candidates(spark, tables_dir), MODEL_FEATURES, n)
 
 
-def predict_genres(spark: SparkSession, tables_dir: str, rows_per_partition: int = 20_000, **params) -> DataFrame:
+def predict_genres(spark: SparkSession, tables_dir: str, rows_per_partition: int = 20_000, max_depth: int = 8,
+                   **params) -> DataFrame:
     """The genre of catalogue tracks, predicted from their audio features.
 
     The ensemble is trained on 82 % of the tracks whose genre is known.  All others are predicted: the
-    held-out ones, whose ``genre`` shows how good the model is, and those without a genre.  ``params``
-    go to the ensemble (``trees``, ``max_iter``, ...).
+    held-out ones, whose ``genre`` shows how good the model is, and those without a genre.  Trees end at
+    ``max_depth``: every node keeps counts for each genre, so growing trees to the last track would take
+    most of the time.  ``params`` go to the ensemble (``trees``, ``max_iter``, ...).
     """
     pool = catalog_jobs.written_candidates(spark, tables_dir)
     known = split.with_split(pool.where(F.col("genre").isNotNull()), "uri", TRAIN_SIZE, SEED)
@@ -159,7 +161,8 @@ def predict_genres(spark: SparkSession, tables_dir: str, rows_per_partition: int
     known = spark.read.schema(known.schema).parquet(path)
     train = known.where("is_train")
     partitions = 1 + train.count() // rows_per_partition
-    fitted_model = model.fit_ensemble(train, MODEL_FEATURES, "genre", order_by="uri", layout_partitions=partitions, **params)
+    fitted_model = model.fit_ensemble(train, MODEL_FEATURES, "genre", order_by="uri", layout_partitions=partitions,
+                                      max_depth=max_depth, **params)
     unseen = known.where("not is_train").drop("is_train").unionByName(pool.where(F.col("genre").isNull()))
     return (model.predict_class(fitted_model, unseen, keep=["uri", "genre"])
             .select("uri", "genre", F.col("prediction").alias("predicted_genre"), "probability"))
