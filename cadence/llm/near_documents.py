@@ -125,6 +125,53 @@ def _both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _near(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The classes ``a`` and ``b`` of the pairs whose whole shingle sets are similar enough."""
+    return stored(_both(pairs, sets, "shingles").mapInPandas(
+        lambda b: _confirm(b, least), "class_a long, class_b long").toDF("a", "b").distinct(), "near-pairs")
+
+
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "class": batch["class"],
+                            "shingles": [np.frombuffer(s, np.int64) for s in batch["shingles"]]})
+
+
+def _rest(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links between all ``members`` of different classes, found by their rarest shingles.
+
+    Each document's shingles are put in one order, rarest among the members first.  If two sets are
+    similar, so many shingles are shared that the first shared one comes early in both, and
+    earliest in the smaller set.  Edited copies of one text that are not similar enough have too many
+    shingles of their own in front, so a family of them makes no pairs.
+    """
+    rows = (members.join(sets, "doc_id").mapInPandas(_listed, "doc_id long, class long, shingles array<long>")
+            .select("doc_id", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    rows = stored(rows, "member-shingles")
+    known = stored(rows.groupBy("shingle").agg(F.count("*").alias("n")), "shingle-counts")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle"))
+    # The most shingles that may come before the first shared one, for any partner and for a larger one.
+    spare = lambda share: F.col("size") - F.ceil(share * F.col("size") - 1e-6)
+    early = (rows.join(known, "shingle").withColumn("before", place - 1)
+             .where((F.col("n") > 1) & (F.col("before") <= spare(least))))
+    sizes = early.groupBy("shingle", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+    early = stored(early.drop("n").join(largest.where("classes > 1"), "shingle"), "early-shingles")
+
+    small = early.where(F.col("before") <= spare(2 * least / (1 + least))).select(
+        "shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "class", "size", "before", "largest")])
+    large = early.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "class", "size", "before")], "largest")
+    ordered = F.struct("size_a", "doc_id_a") < F.struct("size_b", "doc_id_b")
+    shared = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b"))
+    enough = shared >= least / (1 + least) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    # Members of a shingle's largest class are not paired with each other.
+    joined = (small.where("class_a <> largest_a").join(large, "shingle")
+              .unionByName(small.where("class_a = largest_a").join(large.where("class_b <> largest"), "shingle")))
+    pairs = (joined.where(ordered & enough & (F.col("class_a") != F.col("class_b")))
+             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "class_a", "class_b").distinct())
+    return _near(pairs, sets, least)
+
+
 def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, rows: int = 6) -> DataFrame:
     """Groups of documents whose similarity reaches ``least``: ``doc_id``, ``class_id``, ``kept``.
 
@@ -133,11 +180,11 @@ def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, rows: i
 
     Documents with equal shingles join their smallest id at once.  The others that share a band
     key are compared with hubs of that key, first with the member that shares most keys (in a
-    family of edited copies that is the original).  As long as the members that were no hubs yet
-    belong to several classes, more of them become hubs, except those of the largest class.  So
-    two members of one key either were compared or are in one class anyway, and a large family
-    costs few comparisons.  Pairs that agree on too few registers (0.2 % of those at 0.8) are left
-    out; every link is confirmed on the shingles of the whole texts.
+    family of edited copies that is the original), then with four more.  Members of a key that still
+    belong to several classes are compared by their rarest shingles, which loses no link.  So a large
+    family costs few comparisons, whether its members are similar enough or just not.  Pairs that agree
+    on too few registers (0.2 % of those at 0.8) are not compared as hub and member; every link is confirmed
+    on the shingles of the whole texts.
 
     Documents without words, and rows without an id, are classes of their own.  Rows that repeat
     an id share its class.
@@ -163,8 +210,8 @@ def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, rows: i
     sets = stored(texts.join(reach, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInPandas(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
 
-    links, hubs_per_key = copies, 1
-    while True:
+    links = copies
+    for hubs_per_key in (1, 4, None):
         sizes = left.groupBy("key", "class").agg(F.count("*").alias("n"), F.max("reach").alias("reach"))
         split = stored(sizes.groupBy("key").agg(
             F.max_by("class", F.struct("n", -F.col("reach"), "class")).alias("largest"),
@@ -172,6 +219,9 @@ def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, rows: i
         if split.isEmpty():
             break
         left = left.join(split, "key")
+        if hubs_per_key is None:
+            links = links.union(_rest(left.select("doc_id", "class").distinct(), sets, least))
+            break
         best = Window.partitionBy("key").orderBy(F.desc("reach"), "doc_id")
         hubs = stored(left.where("class <> largest").withColumn("place", F.row_number().over(best))
                       .where(F.col("place") <= hubs_per_key)
@@ -183,14 +233,12 @@ def link_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, rows: i
             F.when(a_first, F.col("hub_class")).otherwise(F.col("class")).alias("class_b")).distinct()
         alike = _both(pairs, marks, "marks").mapInPandas(
             lambda b: _alike(b, least - 0.1), "a long, b long, class_a long, class_b long")
-        near = stored(_both(alike, sets, "shingles").mapInPandas(
-            lambda b: _confirm(b, least), "class_a long, class_b long").toDF("a", "b").distinct(), "near-pairs")
+        near = _near(alike, sets, least)
         links = links.union(near)
         merged = smallest_reachable(near)
         left = stored(left.join(hubs, (left["key"] == hubs["key"]) & (left["doc_id"] == hubs["hub"]), "left_anti")
                       .join(merged, F.col("class") == F.col("node"), "left")
                       .select("key", "doc_id", "reach", F.coalesce("component", "class").alias("class")), "band-members")
-        hubs_per_key = min(4 * hubs_per_key, 256)
 
     classes = smallest_reachable(links)
     class_id = F.coalesce("component", F.col("doc_id").cast("long"))

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from made_up_texts import ODD, prose
+from pyspark.sql import functions as F
 
+from cadence.llm import near_documents
 from cadence.llm.mixing import blocks_within, mix_sources, share_paths, slot_of
 from cadence.llm.near_documents import link_documents
 from cadence.llm.near_vectors import link_vectors
@@ -47,6 +49,33 @@ def test_near_documents_match_exact_similarity(corpus):
     assert all(r.kept == (r.doc_id == r.class_id) for r in got.values())
 
 
+def _edited_copies(copies, words, edits, seed):
+    """Copies of one made-up text, each with words of its own at ``edits`` places, far apart."""
+    base = prose(words, seed).split()
+    return [" ".join(f"own{k}x{i}" if i % (words // edits) == k % (words // edits) else w for i, w in enumerate(base))
+            for k in range(copies)]
+
+
+def test_families_just_below_the_threshold_are_not_compared_pair_by_pair(corpus, monkeypatch):
+    compared, confirm = [], near_documents._near
+    monkeypatch.setattr(near_documents, "_near", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    texts = _edited_copies(150, 400, 10, 1)  # each pair shares about 0.78 of its shingles
+    assert {r.kept for r in link_documents(corpus(texts)).collect()} == {True}
+    assert sum(compared) < 2_500  # of 11,175 pairs
+
+
+def test_rarest_shingles_find_every_link(corpus):
+    texts = [t for seed in range(6) for edits in (4, 8, 10) for t in _edited_copies(7, 300 + seed, edits, seed)]
+    texts += [" ".join(t.split()[:n]) for t in texts[:40] for n in (250, 270)]
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    near = lambda i, j: len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])
+    table = corpus(texts).select("doc_id", F.col("doc_id").alias("class"), F.col("text").cast("binary").alias("text"))
+    sets = table.mapInPandas(near_documents._shingle_sets, "doc_id long, shingles binary")
+    got = {(r.a, r.b) if r.a < r.b else (r.b, r.a) for r in near_documents._rest(table.select("doc_id", "class"), sets, 0.8).collect()}
+    assert got == {(i, j) for j in range(len(texts)) for i in range(j) if near(i, j) and shingles[i] != shingles[j]} | {
+        (i, j) for j in range(len(texts)) for i in range(j) if shingles[i] == shingles[j]}
+
+
 def test_near_documents_ignore_how_often_a_text_repeats_a_shingle(corpus):
     texts = []
     for seed in range(100, 130):
@@ -73,6 +102,13 @@ def test_repeated_lines_go_but_for_the_first(corpus):
                    6: (texts[6], 0), 7: ("", 2)}
 
 
+def test_very_long_lines_go_when_one_word_differs(corpus):
+    words = [f"word{i}" for i in range(30_000)]
+    changed, shorter, other = [*words[:9], "new", *words[10:]], words[:-1], [*words[:5], "x", *words[6:-3], "y", *words[-2:]]
+    got = {r.record.doc_id: r.removed_lines for r in drop_repeated_lines(corpus([" ".join(w) for w in (words, changed, shorter, other)])).collect()}
+    assert got == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
 def test_short_lines_go_when_one_character_differs(corpus):
     line = "Anheerat by in ofonthhahe er. Erin 12."
     near = [line.replace(" by", ", by"), line.replace("Erin", "Eran"), line[:-1]]
