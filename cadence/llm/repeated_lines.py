@@ -9,7 +9,7 @@ are expanded.  Short lines go the same way with characters in place of words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.stored import stored
@@ -54,6 +54,33 @@ def one_word_apart(a: Column, b: Column) -> Column:
         (F.size(long) == F.size(short) + 1) & ((first == 0) | added))
 
 
+def _variants(texts: DataFrame) -> DataFrame:
+    """``variant``, ``line_id`` and ``side``: hashes of each line whole and without each of its words.
+
+    Lines of equal length meet where the same word is left out of both (side 0); others where the
+    longer one without a word (1) is the whole shorter one (2).  A line's hash is the sum of hashes
+    of its words and their places, so leaving a word out takes its hash away and moves the later
+    ones up by a place.  Running sums give both, and the work grows with the words of a line.
+    """
+    # Forty bits each, so that no sum overflows, and two such sums to tell lines apart.
+    code = lambda half, place: F.shiftright(F.xxhash64(F.lit(half), "word", place), 24)
+    words = (texts.repartition("line_id").select("line_id", F.size("words").alias("size"), F.posexplode("words").alias("i", "word"))
+             .select("line_id", "size", "i", *[code(h, F.col("i")).alias(f"here_{h}") for h in (0, 1)],
+                     *[code(h, F.col("i") - 1).alias(f"moved_{h}") for h in (0, 1)]))
+    line = Window.partitionBy("line_id").orderBy("i")
+    all_of = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = words.select("line_id", "size", "i", *[column for h in (0, 1) for column in (
+        F.col(f"here_{h}"), F.sum(f"here_{h}").over(all_of).alias(f"whole_{h}"),
+        (F.sum(F.col(f"here_{h}") - F.col(f"moved_{h}")).over(upto) - F.col(f"here_{h}")
+         + F.sum(f"moved_{h}").over(all_of)).alias(f"without_{h}"))])
+    sides = [F.xxhash64("size", "i", *[F.col(f"whole_{h}") - F.col(f"here_{h}") for h in (0, 1)]),
+             F.xxhash64(F.col("size") - 1, "without_0", "without_1"),
+             F.when(F.col("i") == 0, F.xxhash64("size", "whole_0", "whole_1"))]
+    return (summed.select("line_id", F.posexplode(F.array(*sides)).alias("side", "variant"))
+            .where("variant is not null").select("variant", "line_id", "side"))
+
+
 def _earlier_neighbours(lines: DataFrame, uses: DataFrame, firsts: DataFrame, least_words: int) -> DataFrame:
     """The first uses of lines that are one word or character apart from a line used earlier."""
     halves = uses.select("key", F.explode("halves").alias("half")).distinct()
@@ -63,16 +90,7 @@ def _earlier_neighbours(lines: DataFrame, uses: DataFrame, firsts: DataFrame, le
     texts = stored(lines.select("line_id", "line").join(possible, "line_id")
                    .select("line_id", _parts(F.col("line"), least_words).alias("words")), "possible-lines")
 
-    place = F.sequence(F.lit(1), F.size("words"))
-    without = F.transform(place, lambda i: F.xxhash64(F.concat(
-        F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, F.size("words")))))
-    # Lines of equal length meet where the same word is left out, others where the longer one
-    # without a word is the whole shorter one.
-    changed = texts.select("line_id", F.posexplode(without).alias("i", "rest")).select(
-        F.xxhash64("i", "rest").alias("variant"), "line_id", F.lit(0).alias("side"))
-    longer = texts.select(F.explode(without).alias("variant"), "line_id", F.lit(1).alias("side"))
-    whole = texts.select(F.xxhash64("words").alias("variant"), "line_id", F.lit(2).alias("side"))
-    variants = stored(changed.union(longer).union(whole), "variants")
+    variants = stored(_variants(texts), "variants")
     earliest = lambda side: F.min(F.when(F.col("side") == side, F.col("line_id")))
     met = (variants.groupBy("variant").agg(earliest(0).alias("e0"), earliest(1).alias("e1"),
                                            earliest(2).alias("e2"), F.count("*").alias("n")).where("n > 1"))
