@@ -61,8 +61,8 @@ def directions(n_ids: int, dimensions: int = _DIMENSIONS) -> np.ndarray:
 def _encode(batches: Iterator[pd.DataFrame], definition: str, end_id: int) -> Iterator[pd.DataFrame]:
     encoder, table = encoder_of(definition), directions(1 << 16)
     for batch in batches:
-        for first in range(0, len(batch), 500):
-            part = batch.iloc[first:first + 500]
+        for first in range(0, len(batch), 2_000):
+            part = batch.iloc[first:first + 2_000]
             ids = encoder.encode(part["text"], end_id)
             # Independent words would spread the scaled sum evenly around zero.
             sums = np.array([table[np.unique(x) & 0xFFFF].sum(0) / len(np.unique(x)) ** 0.5 for x in ids])

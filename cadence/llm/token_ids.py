@@ -52,7 +52,8 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
         """Little-endian 32-bit ids of each text, followed by ``end_id``."""
-        return [ids for part in slices_by_bytes(texts) for ids in self._encode(texts[part], end_id)]
+        # Long slices repeat more of their words, and each distinct one is looked up once.
+        return [ids for part in slices_by_bytes(texts, 4 << 20) for ids in self._encode(texts[part], end_id)]
 
     def _encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
         # A space between a letter and an ASCII mark (never an apostrophe, which may begin a
