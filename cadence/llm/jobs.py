@@ -55,8 +55,13 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each document loses when strings of 400 bytes that the corpus repeats are cut out."""
-    return cut_repeated_passages(documents(spark, tables_dir)).drop("kept")
+    """What each document loses when strings of 400 bytes that the corpus repeats are cut out, and the text left.
+
+    A character that a cut has split shows as the replacement character.
+    """
+    return cut_repeated_passages(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
