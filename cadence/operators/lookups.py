@@ -14,6 +14,8 @@ what makes broadcasting it safe.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,18 +134,19 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 
 def training_table(labelled: DataFrame, artist_hits: DataFrame, track_features: DataFrame,
-                   track_analysis: DataFrame, bounded: bool = False) -> DataFrame:
+                   track_analysis: DataFrame, bounded: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Labelled tracks with genre, audio features and analysis means; complete rows only.
 
     The lookups are narrowed to the labelled artists and track ids first
     (``bounded``: the labelled set has a small fixed size and may be broadcast).
+    ``keep`` names further columns of ``labelled`` to return.
     """
     ids = labelled.select(track_id("track_uri").alias("track_id"))
     hits = only_keys(artist_hits, "query", labelled, ARTIST, bounded)
     feats = current_audio_features(only_keys(track_features, "track_id", ids, "track_id", bounded))
     means = analysis_means(only_keys(track_analysis, "track_id", ids, "track_id", bounded))
     enriched = attach_audio(attach_genre(labelled, artist_genre(hits)), feats, means)
-    return complete_rows(enriched).select(*TRAINING_COLUMNS)
+    return complete_rows(enriched).select(*keep, *TRAINING_COLUMNS)
 
 
 def enrich_plays(plays: DataFrame, genres: DataFrame, feats: DataFrame) -> DataFrame:

@@ -132,7 +132,11 @@ def label_popularity(plays: DataFrame, topn: int = 10, by: Sequence[str] = ()) -
         return _label_overall(plays, topn)
     for group in by:
         plays = plays.where(F.col(group).isNotNull())
-    summary = track_summary(plays, by)
+    return label_summary(track_summary(plays, by), topn, by)
+
+
+def label_summary(summary: DataFrame, topn: int, by: Sequence[str]) -> DataFrame:
+    """Label the ``topn`` most- and least-played keys of each group of a :func:`track_summary` table."""
     columns = [*by, TITLE, ARTIST, "track_uri", KEY, COUNT]
     top = most_played(summary, topn, by).select(*columns, F.lit(1).alias("popularity"))
     bottom = least_played(summary, topn, by).select(*columns, F.lit(0).alias("popularity"))

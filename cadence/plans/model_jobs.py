@@ -7,13 +7,17 @@ folder, so the evaluation, round-trip, scoring and playlist jobs share one fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.functions import track_id
-from cadence.operators import catalog, evaluation, model, split
-from cadence.plans import catalog_jobs, lookup_jobs, tables, written
+from cadence.functions import track_id, utc_year
+from cadence.operators import backtest, catalog, evaluation, lookups, model, split
+from cadence.plans import catalog_jobs, label_jobs, lookup_jobs, tables, written
 from cadence.schemas import MODEL_FEATURES
 from cadence.session import run_dir
 from cadence.sources import write_parquet_table
@@ -92,6 +96,48 @@ def evaluate_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.classification_report(scored, "popularity", "prediction", include_accuracy=True)
 
 
+def backtest_rows(spark: SparkSession, tables_dir: str, topn: int = label_jobs.TRAINING_TOPN) -> DataFrame:
+    """For each year, the training table of all earlier plays and that of the year's own plays; written.
+
+    It holds at most ``4 * topn`` rows for each calendar year, however long the history is.
+    """
+    plays = tables.plays(spark, tables_dir)
+    years = [r[0] for r in plays.where("ts is not null").select(utc_year("ts")).distinct().collect()]
+    path = write_parquet_table(backtest.labelled_by_fold(plays, sorted(years), topn), run_dir(spark, "backtest_labels"))
+    rows = lookups.training_table(
+        spark.read.parquet(path), tables.artist_hits(spark, tables_dir), tables.track_features(spark, tables_dir),
+        tables.track_analysis(spark, tables_dir), bounded=True, keep=backtest.FOLD)
+    return spark.read.parquet(write_parquet_table(rows, run_dir(spark, "backtest_rows")))
+
+
+def backtest_by_year(spark: SparkSession, tables_dir: str, fits_at_once: int = 4, **params) -> DataFrame:
+    """How well the ensemble, trained on all earlier listening, foresees what is liked in each year.
+
+    A year is left out when none of its tracks is new to the model or when all earlier tracks have one
+    label.  ``params`` go to the ensemble (``trees``, ``max_iter``, ...).
+    """
+    rows = backtest.unseen_tests(backtest_rows(spark, tables_dir)).cache()
+    sizes = rows.groupBy("year").agg(
+        F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("test_rows"),
+        F.count_distinct(F.when(F.col("is_train"), F.col("popularity"))).alias("labels"))
+    usable = sizes.where("test_rows > 0 and labels = 2").orderBy("year").collect()
+
+    def tested(size) -> DataFrame:
+        fold = rows.where(F.col("year") == size.year)
+        fitted_model = model.fit_ensemble(fold, MODEL_FEATURES, "popularity", "is_train", order_by=KEY, **params)
+        scored = model.score(fitted_model, fold.where("not is_train"), keep=["year", "popularity"])
+        return scored.select("year", F.lit(size.train_rows).cast("long").alias("train_rows"),
+                             (F.col("prediction") == F.col("popularity")).alias("right"))
+
+    if not usable:
+        return spark.createDataFrame([], "year int, train_rows long, test_rows long, correct long, accuracy double")
+    with ThreadPoolExecutor(fits_at_once) as pool:
+        parts = list(pool.map(inheritable_thread_target(spark)(tested), usable))
+    return (reduce(DataFrame.unionByName, parts).groupBy("year", "train_rows")
+            .agg(F.count(F.lit(1)).alias("test_rows"), F.count_if("right").alias("correct"))
+            .select("year", "train_rows", "test_rows", "correct", (F.col("correct") / F.col("test_rows")).alias("accuracy")))
+
+
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the ensemble to a fresh location, load it back and score with both."""
     fitted_model, rows = fitted(spark, tables_dir)

@@ -18,6 +18,7 @@ JOBS: dict[str, Job] = {
     "recommend_from_listeners": listener_jobs.recommend_from_listeners,
     "similar_tracks": model_jobs.similar_tracks,
     "market_playlists": model_jobs.market_playlists,
+    "backtest_by_year": model_jobs.backtest_by_year,
     "predict_genres": model_jobs.predict_genres,
     "discovery_shelves": catalog_jobs.discovery_shelves,
     "random_draws": catalog_jobs.random_draws,

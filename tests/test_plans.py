@@ -17,7 +17,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 SIDE_EFFECT_JOBS = {name for name in JOBS if name.startswith("stream_")} | {
     "train_forest", "train_network", "train_ensemble", "evaluate_ensemble", "model_round_trip",
     "score_catalog", "build_playlist", "playlists_per_listener", "import_raw_exports", "recommend_from_listeners",
-    "predict_genres", "market_playlists"}
+    "predict_genres", "market_playlists", "backtest_by_year"}
 
 
 def _plan(df) -> str:
