@@ -1,15 +1,15 @@
-"""Mixing sources to target weights, with exact shares however long the mix is.
+"""Mixing sources to target weights by proportionally fair scheduling.
 
-Documents of a source form blocks.  The sources are the leaves of a Huffman tree over their
-weights.  Each inner node deals its blocks to its two sides so that, after any number of them,
-each side has its share rounded to a whole block.  The slot of any block then follows from a few
-integer divisions on the way from its source to the root, without a schedule, and every source
-stays within two blocks of its share in every prefix of the mix (mostly within one).
+Documents of a source form blocks, and the mix is a row of slots for them.  From a source's share w
+its block j (from 0) is released at slot floor(j / w) and due by slot ceil((j + 1) / w).  Each slot goes
+to the released block with the earliest deadline.  All deadlines are met that way, so after any
+number of slots every source is less than one block away from its share.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,37 +17,28 @@ from pyspark.sql import functions as F
 
 #: Documents of one source that a single task ranks.
 _RANKED_TOGETHER = 8_192
-#: Whole units that the weights are divided into, and the least that a source gets.
-_UNITS, _LEAST = 1 << 40, 1 << 20
+#: Whole units that the weights are divided into.
+_UNITS = 1 << 80
 
 
-def share_paths(weights: Sequence[float]) -> list[list[tuple[int, int, int]]]:
-    """The way from each source to the root: weight of the node, of its parent, and 1 on the first side, else 0."""
+def fair_slots(weights: Sequence[float], blocks: Sequence[int]) -> list[list[int]]:
+    """The slots of each source's blocks, up to the slot by which every source has had its ``blocks``."""
     total = sum(weights)
-    paths: list[list[tuple[int, int, int]]] = [[] for _ in weights]
-    nodes = [(max(_LEAST, round(w / total * _UNITS)), k, [k]) for k, w in enumerate(weights)]
-    heapq.heapify(nodes)
-    while len(nodes) > 1:
-        (a, k, first), (b, _, second) = heapq.heappop(nodes), heapq.heappop(nodes)
-        for own, side, leaves in ((a, 1, first), (b, 0, second)):
-            for leaf in leaves:
-                paths[leaf].append((own, a + b, side))
-        heapq.heappush(nodes, (a + b, k, first + second))
-    return paths
-
-
-def slot_of(path: list[tuple[int, int, int]], nth: int) -> int:
-    """The slot of a source's block number ``nth``, both counted from 0."""
-    for own, both, side in path:
-        nth = (both * (2 * nth + 1) - side) // (2 * own)
-    return nth
-
-
-def blocks_within(path: list[tuple[int, int, int]], slots: int) -> int:
-    """How many of the first ``slots`` slots a source has."""
-    for own, both, side in reversed(path):
-        # Half a block is rounded up on the first side and down on the other.
-        slots = (2 * own * slots + both - 1 + side) // (2 * both)
+    units = [max(1, round(w / total * _UNITS)) for w in weights]
+    whole = sum(units)
+    slots: list[list[int]] = [[] for _ in weights]
+    waiting = [(0, k) for k in range(len(weights))]  # by release
+    released: list[tuple[int, int]] = []  # by deadline
+    short, slot = sum(n > 0 for n in blocks), 0
+    while short:
+        while waiting and waiting[0][0] <= slot:
+            k = heapq.heappop(waiting)[1]
+            heapq.heappush(released, (-(-(len(slots[k]) + 1) * whole // units[k]), k))
+        k = heapq.heappop(released)[1]
+        slots[k].append(slot)
+        heapq.heappush(waiting, (len(slots[k]) * whole // units[k], k))
+        short -= len(slots[k]) == blocks[k]
+        slot += 1
     return slots
 
 
@@ -64,45 +55,54 @@ def _ranked(rows: DataFrame, keys: list[str], part: Column, order: list[str]) ->
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
-                flatten: float = 0.9, max_passes: int = 4, cycle: int = 1_024, block: int = 4,
-                seed: int = 23) -> DataFrame:
+                flatten: float = 0.9, max_passes: int | None = None, most_sources: int = 16_384,
+                block: int = 4, most_blocks: int = 1 << 19, seed: int = 23) -> DataFrame:
     """Every document at least once, in an order that follows the target weights.
 
     Returns ``record`` (a struct of the input's columns), ``mix_source``, ``pass`` (0 for a
     document's first use) and ``position``, which orders the mix.  The mix ends when each
-    source has been used up once; until then a smaller source starts again, at most
-    ``max_passes`` times in all, after which its slots stay empty.
-
-    ``weights`` names target shares by source; a source it leaves out weighs its share of the
-    documents.  Without it a source of n documents weighs n ** ``flatten``, so large sources give
-    way a little.  A null source is a source of its own.  Sources with fewer than two in
-    ``cycle`` documents share a pool (null in ``mix_source``, with ``pooled`` true), over which each
-    of them is spread evenly.  ``docs`` must give the same rows in the same order when it is read again.
+    source has been used up once; until then a smaller source starts again.  With ``max_passes``
+    a source is used so many times at most, after which its slots stay empty.
+
+    ``weights`` names target shares by source, all above zero; a source it leaves out weighs its share
+    of the documents.  Without it a source of n documents weighs n ** ``flatten``, so large sources
+    give way a little.  A block has ``block`` documents, or as many as it takes for the whole mix to
+    have about ``most_blocks`` of them: the schedule is worked out in one place, so its length is bounded.
+
+    A null source is a source of its own.  Sources with less than one in ``most_sources`` documents
+    share a pool (null in ``mix_source``, with ``pooled`` true), in which the documents of each are due at
+    even distances.  An empty table gives an empty result.  ``docs`` must give the same rows in the same
+    order when it is read again.
     """
     total = docs.count()
     weights = weights or {}
+    if any(w <= 0 for w in weights.values()):
+        raise ValueError("weights must be above zero")
     named = F.coalesce(F.col("source").isin([s for s in weights if s is not None]), F.lit(None in weights))
-    # At most half a cycle of sources, and those that the caller names.
-    large = docs.groupBy("source").count().where(named | (F.col("count") * cycle >= 2 * total)).collect()
-    pools = [(r["source"], r["count"]) for r in large]
+    # At most ``most_sources`` and those that the caller names.
+    large = docs.groupBy("source").count().where(named | (F.col("count") * most_sources >= total)).collect()
+    pools = sorted(((r["source"], r["count"]) for r in large), key=lambda p: (p[0] is None, p[0] or ""))
     small = total - sum(n for _, n in pools)
     share = lambda n: n / total if weights else n ** flatten
     target = [weights.get(s, share(n)) for s, n in pools]
     if small:
         pools.append((None, small))
         target.append(share(small))
-    paths = share_paths([max(w, 1e-12) for w in target])
-    last = [(slot_of(path, (n - 1) // block), (n - 1) % block) for path, (_, n) in zip(paths, pools)]
-    full, rest = max(last, default=(0, 0))  # the mix ends with this slot and this place in it
-    placed = [blocks_within(path, full) * block + (rest + 1) * (blocks_within(path, full + 1) - blocks_within(path, full))
-              for path in paths]
-    plan = [(k, s, n, min(max_passes * n, placed[k]), paths[k]) for k, (s, n) in enumerate(pools)]
+    length = max((n / w for (_, n), w in zip(pools, target)), default=0) * sum(target)
+    block = max(block, math.ceil(length / most_blocks))
+    slots = fair_slots(target, [-(-n // block) for _, n in pools])
+    last = max((own[-1] for own in slots if own), default=0)
+    # The last block may be a short one: with it, its source has been used up.
+    placed = [n if own[-1:] == [last] else len(own) * block for (_, n), own in zip(pools, slots)]
+    plan = [(k, s, n, min(placed[k], (max_passes or placed[k]) * n)) for k, (s, n) in enumerate(pools)]
     spark = docs.sparkSession
-    # At most half of ``cycle`` rows and those that the caller names, whatever the size of the corpus.
-    table = F.broadcast(spark.createDataFrame(
-        plan, "pool int, pool_source string, n long, placed long, path array<struct<own: long, both: long, side: int>>"))
+    # A row for each source with slots of its own, whatever the size of the corpus.
+    table = F.broadcast(spark.createDataFrame(plan, "pool int, pool_source string, n long, placed long"))
     own = F.broadcast(spark.createDataFrame([(k, s) for k, (s, _) in enumerate(pools[:len(large)])],
                                             "own_pool int, own_source string"))
+    # About ``most_blocks`` rows at most.
+    schedule = F.broadcast(spark.createDataFrame(list(enumerate(slots)), "pool int, slots array<int>")
+                           .select("pool", F.posexplode("slots").alias("nth", "slot")))
 
     rows = docs.select(F.struct("*").alias("record"), F.monotonically_increasing_id().alias("place"))
     pooled = (rows.join(own, F.col("record.source").eqNullSafe(F.col("own_source")), "left")
@@ -115,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
         # Each source's documents are due at even distances, from a start of its own.
         name = F.coalesce(F.concat(F.lit("="), "record.source"), F.lit(""))
         own_rank = _ranked(pooled.where(F.col("pool") == len(large)).withColumn("name", name), ["pool", "name"],
-                           shuffled(F.lit(2 * total / cycle)), ["draw", "place"])
+                           shuffled(F.lit(total / most_sources)), ["draw", "place"])
         start = F.pmod(F.xxhash64(F.lit(seed), "name"), F.lit(1 << 20)) / (1 << 20)
         due = own_rank.withColumn("due", (F.col("rank") + start) / F.col("among")).drop("name", "rank", "among")
         ranked = ranked.unionByName(_ranked(
@@ -124,11 +124,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     again = F.floor((F.col("placed") - 1 - F.col("rank")) / F.col("n"))
     used = ranked.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), again)))
     turn = F.col("rank") + F.col("pass") * F.col("n")
-    nth = F.floor(turn / block)
-    # As ``slot_of``; the products need more than 64 bits.
-    slot = F.aggregate("path", nth, lambda n, step: F.call_function(
-        "div", step["both"].cast("decimal(13,0)") * (2 * n + 1).cast("decimal(20,0)") - step["side"],
-        (2 * step["own"]).cast("decimal(14,0)")))
-    return used.select("record", F.col("pool_source").alias("mix_source"),
-                       (F.col("pool") == len(large)).alias("pooled"), F.col("pass").cast("int").alias("pass"),
-                       (slot * block + turn % block).alias("position"))
+    slotted = (used.withColumn("turn", turn).withColumn("nth", F.floor(F.col("turn") / block).cast("int"))
+               .join(schedule, ["pool", "nth"]))
+    return slotted.select("record", F.col("pool_source").alias("mix_source"),
+                          (F.col("pool") == len(large)).alias("pooled"), F.col("pass").cast("int").alias("pass"),
+                          (F.col("slot").cast("long") * block + F.col("turn") % block).alias("position"))

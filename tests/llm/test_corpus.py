@@ -11,7 +11,7 @@ from made_up_texts import ODD, prose
 from pyspark.sql import functions as F
 
 from cadence.llm import near_documents
-from cadence.llm.mixing import blocks_within, mix_sources, share_paths, slot_of
+from cadence.llm.mixing import fair_slots, mix_sources
 from cadence.llm.near_documents import link_documents
 from cadence.llm.near_vectors import link_vectors
 from cadence.llm.repeated_lines import drop_repeated_lines
@@ -170,19 +170,23 @@ def test_shards_hold_every_row_once(corpus):
 
 
 def test_slots_stay_within_one_block_of_the_weights():
-    for weights in ([0.5, 0.3, 0.2], [10] + [1] * 10, [1], [1] * 20, [3 ** 0.5, 2, 0.1, 0.01]):
-        paths = share_paths(weights)
-        given = [[slot_of(path, j) for j in range(blocks_within(path, 3_000))] for path in paths]
-        assert sorted(s for own in given for s in own) == list(range(3_000))
-        for weight, path, own in zip(weights, paths, given):
-            placed, share = np.cumsum(np.isin(np.arange(3_000), own)), weight / sum(weights)
-            assert np.abs(placed - np.arange(1, 3_001) * share).max() < 1
-            assert all(abs(blocks_within(path, n) - n * share) < 1 for n in (10 ** 6, 10 ** 9 + 7))
+    rng = np.random.default_rng(5)
+    drawn = [rng.pareto(0.7, size) + 1e-3 for size in (2, 3, 7, 11, 11, 40, 300)]
+    for weights in ([0.5, 0.3, 0.2], [10] + [1] * 10, [1], [1] * 20, [3 ** 0.5, 2, 0.1, 0.01], *drawn):
+        slots = fair_slots(weights, [5_000 if w == max(weights) else 0 for w in weights])
+        length = sum(map(len, slots))
+        assert length >= 5_000 and sorted(s for own in slots for s in own) == list(range(length))
+        for weight, own in zip(weights, slots):
+            placed = np.cumsum(np.isin(np.arange(length), own))
+            assert np.abs(placed - np.arange(1, length + 1) * (weight / sum(weights))).max() < 1
+            # Released and due as the share says.
+            own, j, share = np.array(own), np.arange(len(own)), weight / sum(weights)
+            assert (own >= np.floor(j / share - 1e-3)).all() and (own < np.ceil((j + 1) / share + 1e-3)).all()
 
 
 def test_mix_spreads_small_sources_evenly(corpus):
     sources = ["big"] * 2_000 + [f"s{i % 50}" for i in range(1_000)]
-    rows = mix_sources(corpus(["t"] * 3_000, sources=sources), cycle=100, max_passes=1).collect()
+    rows = mix_sources(corpus(["t"] * 3_000, sources=sources), most_sources=50, max_passes=1).collect()
     assert sorted(r.record.doc_id for r in rows) == list(range(3_000)) and len({r.position for r in rows}) == 3_000
     order = [r.record.source for r in sorted(rows, key=lambda r: r.position) if r.pooled]
     assert len(order) == 1_000
@@ -193,11 +197,16 @@ def test_mix_spreads_small_sources_evenly(corpus):
 def test_mix_places_every_document_and_keeps_the_weights(corpus):
     sources = ["big"] * 600 + ["small"] * 150 + [None] * 50
     docs = corpus(["t"] * 800, sources=sources)
-    rows = mix_sources(docs, {"big": 1, "small": 1, None: 1}, cycle=12, max_passes=100).collect()
+    rows = mix_sources(docs, {"big": 1, "small": 1, None: 1}, most_sources=6).collect()
     assert {r.record.doc_id for r in rows} == set(range(800)) and len({r.position for r in rows}) == len(rows)
     order = [r.mix_source for r in sorted(rows, key=lambda r: r.position)]
     for end in (60, 300, 1_500):
         assert all(abs(order[:end].count(s) - end / 3) <= 8 for s in ("big", "small", None))
+    # Larger blocks keep the schedule short: about 15 blocks of 120 documents here.
+    coarse = mix_sources(docs, {"big": 1, "small": 1, None: 1}, most_blocks=15).collect()
+    assert {r.record.doc_id for r in coarse} == set(range(800)) and len({r.position for r in coarse}) == len(coarse)
+    with pytest.raises(ValueError, match="above zero"):
+        mix_sources(docs, {"big": 0})
 
 
 def test_empty_tables_give_empty_results(corpus, spark):
