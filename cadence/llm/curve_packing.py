@@ -7,6 +7,7 @@ close, Spark sorts by it, and each sorted run of documents is cut into training
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from cadence.llm.word_hashes import mix
 
 _DIMENSIONS, _BITS = 4, 12
 
-ENCODED = "doc_id long, ids binary, n_tokens long, curve long, tie long"
+ENCODED = "doc_id long, ids binary, n_tokens long, stretch string, curve long, tie long"
 PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long,
     sequence_id long, offset long"""
 
@@ -58,8 +59,24 @@ def directions(n_ids: int, dimensions: int = _DIMENSIONS) -> np.ndarray:
     return (mix(seeds + np.uint64(0x51ED270B)) >> np.uint64(11)).astype(np.float64) / 2.0 ** 52 - 1.0
 
 
-def _encode(batches: Iterator[pd.DataFrame], definition: str, end_id: int) -> Iterator[pd.DataFrame]:
-    encoder, table = encoder_of(definition), directions(1 << 16)
+def _apart(keys: np.ndarray, stretches: np.ndarray, texts: list[bytes], seen: dict) -> np.ndarray:
+    """Curve keys with each further copy of a text in a stretch moved to another part of the curve.
+
+    ``seen`` counts the texts of the last stretch; the rows come stretch by stretch.
+    """
+    moved = keys.copy()
+    for i, (stretch, text) in enumerate(zip(stretches, texts)):
+        if seen.get("stretch") != stretch:
+            seen.clear()
+            seen["stretch"] = stretch
+        copy = seen[text] = seen.get(text, -1) + 1
+        for bit in range(min(copy.bit_length(), 8)):
+            moved[i] ^= (copy >> bit & 1) << _DIMENSIONS * _BITS - 1 - bit
+    return moved
+
+
+def _encode(batches: Iterator[pd.DataFrame], definition: str, end_id: int, ordered: bool) -> Iterator[pd.DataFrame]:
+    encoder, table, seen = encoder_of(definition), directions(1 << 16), {}
     for batch in batches:
         for first in range(0, len(batch), 2_000):
             part = batch.iloc[first:first + 2_000]
@@ -67,8 +84,11 @@ def _encode(batches: Iterator[pd.DataFrame], definition: str, end_id: int) -> It
             # Independent words would spread the scaled sum evenly around zero.
             sums = np.array([table[np.unique(x) & 0xFFFF].sum(0) / len(np.unique(x)) ** 0.5 for x in ids])
             cells = np.clip((np.tanh(sums / 2) + 1) * (1 << _BITS - 1), 0, (1 << _BITS) - 1)
+            keys = hilbert_key(cells)
+            if ordered:
+                keys = _apart(keys, part["stretch"].to_numpy(), [hashlib.md5(x.tobytes()).digest() for x in ids], seen)
             yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": [x.tobytes() for x in ids],
-                                "n_tokens": [len(x) for x in ids], "curve": hilbert_key(cells),
+                                "n_tokens": [len(x) for x in ids], "stretch": part["stretch"].to_numpy(), "curve": keys,
                                 "tie": part["tie"].to_numpy()})
 
 
@@ -109,7 +129,7 @@ def _tail(pieces: list[tuple], left: int, sequence: int) -> list[tuple]:
 
 
 def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = 2_048,
-                     end_id: int = 1) -> DataFrame:
+                     end_id: int = 1, stretch: int | None = None) -> DataFrame:
     """Cut all documents into sequences of ``length`` token ids, neighbours on the curve together.
 
     One row per piece: the ids ``start`` to ``start + length`` of its document, placed at
@@ -119,11 +139,21 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = 2_048,
     The token ids are written once to the shared folder, since sorting reads its input twice.
     Copies share a place on the curve; a hash of the id orders them, so that they may lie in
     several partitions.  A null text counts as empty: its end token alone.
+
+    With ``stretch`` the order of the input is kept but for stretches of so many documents, and only the
+    documents of a stretch are ordered along the curve; ``sequence_id`` then follows the input.  Copies
+    within a stretch lie on different parts of the curve, so that no sequence repeats a text unless the
+    stretch has just a few sequences.
     """
+    # Files by name and places in them, as the table was written.
+    place = F.lit("") if stretch is None else F.concat(
+        F.input_file_name(), F.lit(" "), F.lpad(F.input_file_block_start().cast("string"), 20, "0"), F.lit(" "),
+        F.lpad(F.call_function("div", F.monotonically_increasing_id(), F.lit(stretch)).cast("string"), 20, "0"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"),
-                        F.xxhash64("doc_id", F.monotonically_increasing_id()).alias("tie"))
-    encoded = stored(texts.mapInPandas(lambda b: _encode(b, tokenizer, end_id), ENCODED), "token-ids")
-    order = ["curve", "tie"]
-    ordered = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("doc_id", "ids", "n_tokens").mapInPandas(lambda b: _cut(b, length), PIECES)
+                        place.alias("stretch"), F.xxhash64("doc_id", F.monotonically_increasing_id()).alias("tie"))
+    ordered = stretch is not None
+    encoded = stored(texts.mapInPandas(lambda b: _encode(b, tokenizer, end_id, ordered), ENCODED), "token-ids")
+    order = ["stretch", "curve", "tie"] if ordered else ["curve", "tie"]
+    in_order = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.select("doc_id", "ids", "n_tokens").mapInPandas(lambda b: _cut(b, length), PIECES)

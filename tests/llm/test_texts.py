@@ -149,6 +149,20 @@ def test_packed_ids_give_the_documents_back(corpus, copies):
     assert joined == ids
 
 
+def test_packing_in_stretches_keeps_the_order_and_separates_copies(corpus):
+    texts = [prose(20, seed % 150) for seed in range(600)]  # each text comes up four times
+    definition = read_tokenizer(tokenizer_file())
+    pieces = pack_along_curve(corpus(texts), definition, length=256, stretch=200).collect()
+    whole = pack_along_curve(corpus(texts), definition, length=256).collect()
+    joined = lambda rows: [p.ids for p in sorted(rows, key=lambda p: (p.doc_id, p.start))]
+    assert b"".join(joined(pieces)) == b"".join(joined(whole))
+    stretches = [p.doc_id // 200 for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    assert sum(a > b for a, b in zip(stretches, stretches[1:])) <= 8  # but for the rests of partitions
+    held = lambda rows: {(p.sequence_id, p.doc_id) for p in rows}
+    repeats = lambda rows: sum(n > 1 for n in Counter((s, d % 150) for s, d in held(rows)).values())
+    assert repeats(pieces) == 0 < repeats(whole)
+
+
 def test_neighbours_on_the_hilbert_curve_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     key = hilbert_key(cells, bits=3)
