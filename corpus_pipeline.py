@@ -1,7 +1,8 @@
 """From raw documents to training sequences, in five stages over whole tables.
 
 Each stage takes ``(spark, docs, tables_dir)``; its result is written and read again as the
-next one's ``docs``.  All but the last return the columns of the documents.
+next one's ``docs``.  All but the last return the columns of the documents.  A null text counts as
+empty and is rejected by the first stage, and an empty table stays empty throughout.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from cadence.llm.repeated_lines import drop_repeated_lines
 from cadence.llm.stored import stored
 from cadence.llm.token_ids import read_tokenizer, tokenizer_file
 
+#: Documents of the mix that packing may put in another order; a power of two.
+STRETCH = 4_096
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or compress unlike prose."""
@@ -27,6 +31,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that repeat earlier ones, and documents that had nothing else."""
     left = drop_repeated_lines(docs).where("removed_lines = 0 or trim(record.text) <> ''").select("record.*")
+    if "n_chars" not in docs.columns:
+        return left
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -46,8 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences of token ids, similar documents together."""
-    return pack_along_curve(docs, read_tokenizer(tokenizer_file()))
+    """Training sequences of token ids in the order of the mix, similar documents of a stretch together."""
+    return pack_along_curve(docs, read_tokenizer(tokenizer_file()), stretch=STRETCH)
 
 
 STAGES = [("quality rules", keep_good_texts), ("line dedup", drop_lines), ("near dedup", keep_one_of_each),
