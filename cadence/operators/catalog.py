@@ -16,14 +16,16 @@ on any cluster.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions import md5_hex, seeded_choice, track_id
 from cadence.operators.ranking import top_n
-from cadence.operators.split import training_statistics
+from cadence.operators.split import standardize, training_statistics
 
 # Shapes of a single-letter search pattern, by draw number.
 PATTERN_SHAPES = ["%{}", "{}%", "%{}%"]
@@ -225,20 +227,37 @@ def market_playlists(liked: DataFrame, items: DataFrame, num_songs: int = 10, se
     return top_n(listed, order, num_songs, by=["market", "tag"]).select("market", "tag", "track", "artist", "uri")
 
 
+def _closest(batches: Iterator[pd.DataFrame], wanted: list[tuple], n: int) -> Iterator[pd.DataFrame]:
+    """The ``n`` tracks of each batch closest to each of ``wanted``: key, track id and features."""
+    for batch in batches:
+        batch = batch.sort_values("uri", ignore_index=True)  # so that equal distances go by uri
+        given, places = batch.iloc[:, 3:].to_numpy().T.copy(), batch.groupby("uri").indices
+        for key, own, *features in wanted:
+            others = np.delete(np.arange(len(batch)), places.get(own, []))
+            last = min(n, len(others)) - 1
+            if last < 0:
+                continue
+            apart = np.zeros(len(batch))
+            for column, value in zip(given, features):
+                apart += (column - value) ** 2
+            distance = np.sqrt(apart)[others]
+            near = np.flatnonzero(~(distance > np.partition(distance, last)[last]))
+            near = near[np.argsort(distance[near], kind="stable")[:n]]
+            yield batch.iloc[others[near], :3].assign(track_artist=key, distance=distance[near])
+
+
 def similar_tracks(favourites: DataFrame, pool: DataFrame, features: Sequence[str], n: int = 10) -> DataFrame:
     """For each favourite, the ``n`` tracks of ``pool`` whose features lie closest to its own.
 
     Features are z-scored over the pool; distances are Euclidean, and equal ones go by ``uri``.  The track
     whose ``uri`` is the favourite's ``track_id`` is left out.  ``favourites`` must be few (the labelled
-    tracks are, by their parameter), since they are broadcast; every task then keeps its own ``n``
-    closest tracks per favourite, and only those are shuffled.
+    tracks are, by their parameter), since every task gets them all.  Distances are measured batch by batch
+    and only the ``n`` least per favourite leave a batch, so pairs are neither sorted nor written to disk.
     """
     stats = training_statistics(pool, features, flag=None)
-    scaled = lambda df, keep, name: df.select(*keep, F.array(
-        *[(F.col(f).cast("double") - F.lit(m)) / F.lit(s) for f, (m, s) in stats.items()]).alias(name))
-    wanted = scaled(favourites, ["track_artist", "track_id"], "wanted")
-    apart = sum(((F.get("given", F.lit(i)) - F.get("wanted", F.lit(i))) ** 2 for i in range(len(features))), F.lit(0.0))
-    pairs = (scaled(pool, ["uri", "track", "artist"], "given").crossJoin(F.broadcast(wanted))
-             .where(~F.col("uri").eqNullSafe(F.col("track_id"))).withColumn("distance", F.sqrt(apart)))
-    closest = top_n(pairs, [F.col("distance").asc(), F.col("uri").asc()], n, by=["track_artist"])
+    wanted = [tuple(row) for row in standardize(favourites, stats, keep=["track_artist", "track_id"]).collect()]
+    near = standardize(pool, stats, keep=["uri", "track", "artist"]).mapInPandas(
+        lambda batches: _closest(batches, wanted, n),
+        "uri string, track string, artist string, track_artist string, distance double")
+    closest = top_n(near, [F.col("distance").asc(), F.col("uri").asc()], n, by=["track_artist"])
     return closest.select("track_artist", "rank", "uri", "track", "artist", "distance")

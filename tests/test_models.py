@@ -212,6 +212,12 @@ def test_similar_tracks_equal_measuring_every_pair(spark, tables_dir):
     assert got == sorted(expected, key=lambda r: r[:2])
 
 
+def test_similar_tracks_do_not_put_all_pairs_in_order(spark, tables_dir, capsys):
+    model_jobs.similar_tracks(spark, tables_dir).explain()
+    plan = capsys.readouterr().out
+    assert "WindowGroupLimit" in plan and "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_market_playlists_hold_the_liked_tracks_of_each_market(spark, tables_dir):
     got = model_jobs.market_playlists(spark, tables_dir).collect()
     scores = {r.uri for r in model_jobs.score_catalog(spark, tables_dir).where("prediction = 1").collect()}
