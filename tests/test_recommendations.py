@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from cadence.operators import recommend
 from cadence.operators.popularity import play_counts
 from cadence.operators.recommend import numbered, rate_plays, recommend_unplayed
 from cadence.plans import listener_jobs
@@ -50,6 +53,30 @@ def test_listeners_short_of_unplayed_tracks_get_all_of_them(spark, scratch_dir):
     assert all(a.score >= b.score for rs in got.values() for a, b in zip(rs, rs[1:]))
 
 
+def test_best_unplayed_tracks_equal_scoring_every_pair(monkeypatch):
+    monkeypatch.setattr(recommend, "SCORES_AT_ONCE", 200)  # several steps per batch
+    draw = np.random.default_rng(3)
+    tastes, tracks = draw.normal(size=(9, 4)).astype("float32"), draw.normal(size=(150, 4)).astype("float32")
+    tracks[100:] = tracks[:50]  # equal scores
+    played = [draw.choice(150, size, replace=False) for size in (1, 5, 20, 60, 100, 145, 148, 149, 150)]
+    users = pd.DataFrame({"length": np.inf, "id": range(9), "factors": list(tastes), "played": played})
+    items = pd.DataFrame({"length": np.linalg.norm(tracks.astype(float), axis=1), "id": range(150), "factors": list(tracks),
+                          "played": None}).sort_values(["length", "id"], ascending=[False, True])
+    rows = pd.concat([users, items], ignore_index=True)
+    got = pd.concat(recommend._best_unplayed(iter([rows[:4], rows[4:40], rows[40:]]), 10))
+    scores = (tastes.astype(float) @ tracks.astype(float).T).astype("float32")
+    expected = [(u, i) for u in range(9) for i in sorted(set(range(150)) - set(played[u]), key=lambda i: (-scores[u, i], i))[:10]]
+    assert list(zip(got["user"], got["item"])) == expected
+
+
+def test_listeners_and_tracks_are_not_paired_up_in_rows(spark, scratch_dir, capsys):
+    rows = [(u, f"song {t}", "band") for u in range(5) for t in range(u, 30)]  # made-up plays
+    rate_plays(play_counts(_plays(spark, rows), by=["listener_id"])).write.parquet(f"{scratch_dir}/rated")
+    recommend_unplayed(spark.read.parquet(f"{scratch_dir}/rated"), max_iter=1).explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_no_plays_give_no_recommendations(spark, scratch_dir):
     assert _recommend(spark, scratch_dir, []) == []
 
