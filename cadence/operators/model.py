@@ -25,10 +25,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.evaluation import soft_vote, vote_classes
+from cadence.operators.network import train_weights
 from cadence.operators.split import standardize_sql, training_statistics
 from cadence.schemas import MODEL_FEATURES
 
@@ -75,7 +77,7 @@ def class_values(train: DataFrame, target: str, most: int = 1_000) -> list:
 
 def fit_ensemble(training: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                  target: str = "popularity", flag: str = "is_train", order_by: str | None = None,
-                 layout_partitions: int = 1, **params) -> PipelineModel:
+                 layout_partitions: int = 1, large: bool = False, **params) -> PipelineModel:
     """Fit scaling, forest and network on the training rows (``flag`` true).
 
     The target may hold numbers or texts of two or more classes; a single-class
@@ -84,21 +86,31 @@ def fit_ensemble(training: DataFrame, features: Sequence[str] = MODEL_FEATURES,
     forest's per-partition sampling and the network's summation order, and
     hence the fitted model, are the same on every run.  The training table of
     popularity is bounded by the labelling parameter (two sets of at most ``topn``
-    tracks), so one partition is the default; larger tables need more.
+    tracks), so one partition is the default; larger tables need more.  With ``large`` the
+    network's weights come from :func:`cadence.operators.network.train_weights`, which takes
+    less time on many rows.
     """
     train = training.where(F.col(flag)) if flag in training.columns else training
     classes = class_values(train, target)
     stats = training_statistics(train, list(features), flag=None)
     label = F.array_position(F.array(*map(F.lit, classes)), F.col(target)) - 1
     prepared = train.select(*features, label.cast("double").alias("label"), *([order_by] if order_by else []))
-    if order_by:
-        prepared = (prepared.repartitionByRange(layout_partitions, order_by)
-                    .sortWithinPartitions(order_by))
     names = [str(c) for c in classes]
     # Without these names the members would refuse to infer more than 100 classes.
     nominal = {"ml_attr": {"type": "nominal", "name": "label", "vals": names}}
     prepared = prepared.withColumn("label", F.col("label").alias("label", metadata=nominal))
-    return ensemble_pipeline(stats, classes=names, **params).fit(prepared)
+
+    def laid_out(partitions: int) -> DataFrame:
+        return prepared.repartitionByRange(partitions, order_by).sortWithinPartitions(order_by) if order_by else prepared
+
+    pipeline = ensemble_pipeline(stats, classes=names, **params)
+    if large:
+        scaling, assembler, _, network, _ = pipeline.getStages()
+        # A Python task costs a tenth of a second in each of the hundreds of steps, so fewer do more.
+        rows = laid_out(1 + layout_partitions // 5)
+        weights = train_weights(network, assembler.transform(scaling.transform(rows)))
+        network.setParams(initialWeights=Vectors.dense(weights), maxIter=0)
+    return pipeline.fit(laid_out(layout_partitions))
 
 
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

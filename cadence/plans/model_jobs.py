@@ -208,7 +208,7 @@ def predict_genres(spark: SparkSession, tables_dir: str, rows_per_partition: int
     train = known.where("is_train")
     partitions = 1 + train.count() // rows_per_partition
     fitted_model = model.fit_ensemble(train, MODEL_FEATURES, "genre", order_by="uri", layout_partitions=partitions,
-                                      max_depth=max_depth, **params)
+                                      large=partitions > 1, max_depth=max_depth, **params)
     unseen = known.where("not is_train").drop("is_train").unionByName(pool.where(F.col("genre").isNull()))
     return (model.predict_class(fitted_model, unseen, keep=["uri", "genre"])
             .select("uri", "genre", F.col("prediction").alias("predicted_genre"), "probability"))

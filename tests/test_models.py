@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators import catalog, listener_models, model
+from cadence.operators import catalog, listener_models, model, network
 from cadence.operators.evaluation import vote_classes
 from cadence.plans import catalog_jobs, listener_playlist_jobs, lookup_jobs, model_jobs
 from cadence.schemas import MODEL_FEATURES
@@ -185,6 +185,29 @@ def test_text_targets_with_several_classes_are_learned_and_saved(spark, scratch_
         model.fit_ensemble(tracks.where("genre = 'funk'"), target="genre")
 
 
+def test_large_tables_train_the_same_network_from_blocks(spark):
+    tracks = _tracks(spark, 640, lambda i: "abc"[i % 3], lambda i: i % 3 + random.Random(i).random() / 3)
+
+    def weights(large, max_iter, partitions=1):
+        return model.fit_ensemble(tracks, target="genre", order_by="uri", layout_partitions=partitions, trees=1, max_depth=1,
+                                  max_iter=max_iter, large=large).stages[3].weights.toArray()
+
+    start, one, blocks = weights(False, 0), weights(False, 1), weights(True, 1)
+    assert np.array_equal(start, weights(True, 0))
+    cosine = (one - start) @ (blocks - start) / np.linalg.norm(one - start) / np.linalg.norm(blocks - start)
+    assert cosine > 0.99999  # the first step follows the slope of the same loss
+    assert np.array_equal(weights(True, 4, partitions=3), weights(True, 4, partitions=3))
+
+
+def test_the_slope_is_that_of_the_loss():
+    draw, layers = np.random.default_rng(1), [3, 4, 2]
+    rows, labels, weights = draw.normal(size=(50, 3)).astype(np.float32), draw.integers(0, 2, 50), draw.normal(size=26)
+    slope = network.loss_and_slope(weights, rows, labels, layers)[1]
+    for i, move in enumerate(np.eye(26) * 0.01):
+        ahead, behind = (network.loss_and_slope(weights + m, rows, labels, layers)[0] for m in (move, -move))
+        assert slope[i] == pytest.approx((ahead - behind) / 0.02, abs=0.01)
+
+
 def test_unknown_and_held_out_genres_are_predicted(spark, tables_dir):
     pool = {r.uri: r.genre for r in catalog_jobs.candidates(spark, tables_dir).collect()}
     rows = model_jobs.predict_genres(spark, tables_dir, trees=5, max_iter=20).collect()
