@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from made_up_texts import ODD, prose
 from pyspark.sql import functions as F
@@ -105,6 +107,22 @@ def test_encoder_equals_the_tokenizer():
             e.ids + [1] for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_encoder_remembers_words_in_little_memory():
+    encoder = WordEncoder(read_tokenizer(tokenizer_file()))
+    letters = random.Random(5)
+    words = sorted({"".join(letters.choices("abcdefgh", k=7)) for _ in range(30_000)})  # made up for the test
+    encoder.encode([" ".join(words[:10])], 1)
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        first = encoder.encode([" ".join(words)], 1)[0].tobytes()
+        held = tracemalloc.get_traced_memory()[0] - len(first) + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * len(words)
+    assert encoder.encode([" ".join(words)], 1)[0].tobytes() == first
+
+
 def test_best_fit_takes_the_tightest_row():
     tree = RoomTree(10)
     for room in (3, 7, 10):
