@@ -16,10 +16,8 @@ on any cluster.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,37 +225,34 @@ def market_playlists(liked: DataFrame, items: DataFrame, num_songs: int = 10, se
     return top_n(listed, order, num_songs, by=["market", "tag"]).select("market", "tag", "track", "artist", "uri")
 
 
-def _closest(batches: Iterator[pd.DataFrame], wanted: list[tuple], n: int) -> Iterator[pd.DataFrame]:
-    """The ``n`` tracks of each batch closest to each of ``wanted``: key, track id and features."""
-    for batch in batches:
-        batch = batch.sort_values("uri", ignore_index=True)  # so that equal distances go by uri
-        given, places = batch.iloc[:, 3:].to_numpy().T.copy(), batch.groupby("uri").indices
-        for key, own, *features in wanted:
-            others = np.delete(np.arange(len(batch)), places.get(own, []))
-            last = min(n, len(others)) - 1
-            if last < 0:
-                continue
-            apart = np.zeros(len(batch))
-            for column, value in zip(given, features):
-                apart += (column - value) ** 2
-            distance = np.sqrt(apart)[others]
-            near = np.flatnonzero(~(distance > np.partition(distance, last)[last]))
-            near = near[np.argsort(distance[near], kind="stable")[:n]]
-            yield batch.iloc[others[near], :3].assign(track_artist=key, distance=distance[near])
-
-
 def similar_tracks(favourites: DataFrame, pool: DataFrame, features: Sequence[str], n: int = 10) -> DataFrame:
     """For each favourite, the ``n`` tracks of ``pool`` whose features lie closest to its own.
 
     Features are z-scored over the pool; distances are Euclidean, and equal ones go by ``uri``.  The track
     whose ``uri`` is the favourite's ``track_id`` is left out.  ``favourites`` must be few (the labelled
-    tracks are, by their parameter), since every task gets them all.  Distances are measured batch by batch
-    and only the ``n`` least per favourite leave a batch, so pairs are neither sorted nor written to disk.
+    tracks are, by their parameter), since they are broadcast.  The pool is dealt into batches: ``n`` batches
+    whose nearest tracks lie within some distance hold ``n`` tracks within it.  Pairs further apart are
+    dropped as they are made, so only a few per favourite are sorted.
     """
     stats = training_statistics(pool, features, flag=None)
-    wanted = [tuple(row) for row in standardize(favourites, stats, keep=["track_artist", "track_id"]).collect()]
-    near = standardize(pool, stats, keep=["uri", "track", "artist"]).mapInPandas(
-        lambda batches: _closest(batches, wanted, n),
-        "uri string, track string, artist string, track_artist string, distance double")
+    batches = max(64, 4 * n)
+    given = (standardize(pool, stats, keep=["uri", "track", "artist"])
+             .withColumn("batch", F.pmod(F.hash("uri"), F.lit(batches))))
+    wanted = standardize(favourites, stats, keep=["track_artist", "track_id"]).select(
+        "track_artist", "track_id", *[F.col(f).alias(f"wanted_{f}") for f in features])
+    apart = [F.col(f) - F.col(f"wanted_{f}") for f in features]
+    distance = F.sqrt(sum((d * d for d in apart), F.lit(0.0)))
+
+    def pairs(wanted: DataFrame) -> DataFrame:
+        everywhere = wanted.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+        return (given.join(F.broadcast(everywhere), "batch").where(~F.col("uri").eqNullSafe(F.col("track_id")))
+                .withColumn("distance", distance))
+
+    nearest = pairs(wanted).groupBy("track_artist", "batch").agg(F.min("distance").alias("distance"))
+    # Null where fewer than n batches hold a track; then all pairs stay.
+    bounds = nearest.groupBy(F.col("track_artist").alias("key")).agg(
+        F.get(F.sort_array(F.collect_list("distance")), F.lit(n - 1)).alias("bound"))
+    bounded = wanted.join(F.broadcast(bounds), F.col("track_artist").eqNullSafe(F.col("key")))
+    near = pairs(bounded).where(F.col("bound").isNull() | (F.col("distance") <= F.col("bound")))
     closest = top_n(near, [F.col("distance").asc(), F.col("uri").asc()], n, by=["track_artist"])
     return closest.select("track_artist", "rank", "uri", "track", "artist", "distance")
